@@ -76,14 +76,15 @@ def box_summary(hcp: DataFrame, value_col: str = "power_score", group_col: str =
                                        "whisker_high", "outliers")
 
 
-def correlation_matrix(hcp: DataFrame, measures=PROVIDER_MEASURES, fill_zero: bool = False) -> DataFrame:
+def correlation_matrix(hcp: DataFrame, measures=PROVIDER_MEASURES, fill_zero: bool = False,
+                       deduplicate: bool = True) -> DataFrame:
     """Pairwise-complete Pearson correlation for every pair (a before b).
 
     One pass computes, for each pair, the co-moments over rows where both are
     present; r is NULL when fewer than two pairs exist or either side is
     constant over them.
     """
-    providers = distinct_providers(hcp)
+    providers = distinct_providers(hcp) if deduplicate else hcp
     cols = {m: (F.coalesce(F.col(m).cast("double"), F.lit(0.0)) if fill_zero else F.col(m).cast("double"))
             for m in measures}
     data = providers.select(*[c.alias(m) for m, c in cols.items()])
