@@ -44,14 +44,20 @@ def split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_lineage(modeling.stratified_split(measure_examples(spark, data_dir)))
 
 
-def fitted(spark: SparkSession, data_dir: str, spec: Preset, split: DataFrame, features: Sequence[str] = MEASURES):
-    """The model of ``spec`` fitted on the split's training rows (stored)."""
+def fitted_entry(spark: SparkSession, data_dir: str, spec: Preset, split: DataFrame,
+                 features: Sequence[str] = MEASURES):
+    """The model of ``spec`` fitted on the split's training rows (stored),
+    with its model-store entry."""
     key = f"measures|{spec.name}|{spec.params}|{spec.weighting}|{spec.positive_weight}|{fingerprint(split)}"
     train = split.where(~F.col("is_test"))
-    model, _ = store.fit_or_load(spark, key, "measures", data_dir,
-                                 lambda: modeling.fit_classifier(train, features, spec),
-                                 {"features": list(features), "preset": spec.name})
-    return model
+    return store.fit_or_load(spark, key, "measures", data_dir,
+                             lambda: modeling.fit_classifier(train, features, spec),
+                             {"features": list(features), "preset": spec.name})
+
+
+def fitted(spark: SparkSession, data_dir: str, spec: Preset, split: DataFrame, features: Sequence[str] = MEASURES):
+    """The model of ``spec`` fitted on the split's training rows (stored)."""
+    return fitted_entry(spark, data_dir, spec, split, features)[0]
 
 
 def _metric_row(spark, data_dir, spec, split):
