@@ -58,3 +58,11 @@ def test_dates_that_fail_to_parse_become_null(spark, scratch):
     rows = df.orderBy("territory_name__c").collect()
     assert rows[0].num_of_emails_sent__c == 12 and rows[1].calendar_month_begin_date__c is None
     assert rows[1].num_of_emails_sent__c is None
+
+
+def test_run_analysis_saves_every_supported_table(spark, data_dir, scratch):
+    from writerscope.plans.analysis_run import ANALYSES, run_analysis
+    out = {r.analysis: r for r in run_analysis(spark, data_dir, os.path.join(scratch, "analysis")).collect()}
+    assert set(out) == {a[0] for a in ANALYSES}
+    assert all(r.status == "saved" and r.rows is not None for r in out.values())
+    assert out["yoy_growth"].rows > 1
