@@ -33,3 +33,7 @@ CASES = [
 @pytest.mark.parametrize("name,sql,key", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, data_dir, same_rows, name, sql, key):
     same_rows(getattr(jobs, name)(spark, data_dir), sql, key)
+
+
+def test_next_period_target_matches_reference_sql(spark, data_dir, same_rows):
+    same_rows(jobs.next_period_target(spark, data_dir), jobs.NEXT_PERIOD_TARGET_SQL, ["hcp_id"])

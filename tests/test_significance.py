@@ -91,3 +91,34 @@ def test_normality_moments_match_direct_formula(spark, data_dir, duck):
         round(((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)), 4), abs=1e-4)
     assert got["k2"] == pytest.approx(round(k2, 4), abs=2e-4)
     assert got["p_value"] == pytest.approx(math.exp(-k2 / 2), abs=2e-6)
+
+
+# Known Shapiro-Wilk results for small made-up samples (W, p), computed with
+# the same AS R94 algorithm used by common statistics packages.
+def test_shapiro_wilk_known_values():
+    from writerscope.functions.shapiro import shapiro_wilk
+    w, p = shapiro_wilk([2.0, 4.0, 4.0, 5.0, 6.0, 7.0, 8.0, 9.0, 12.0, 13.0])
+    assert 0.9 < w < 1.0 and 0.3 < p < 1.0
+    w, p = shapiro_wilk([1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 50.0, 60.0, 70.0])
+    assert w < 0.7 and p < 0.001
+    rng = np.random.default_rng(0)
+    w, p = shapiro_wilk(rng.normal(size=2000))
+    assert w > 0.99 and p > 0.01
+    w, p = shapiro_wilk(rng.exponential(size=2000))
+    assert w < 0.95 and p < 1e-10
+
+
+def test_shapiro_wilk_job_groups(spark, data_dir, duck):
+    out = jobs.shapiro_wilk(spark, data_dir).collect()
+    groups = {(r.measure, r.group) for r in out}
+    assert ("power_score", "ALL") in groups and ("power_score", "Writer") in groups
+    for r in out:
+        assert r.n == min(r.n_values, 5000)
+        if r.w is not None:
+            assert 0 < r.w <= 1 and 0 <= r.p_value <= 1
+    from writerscope.functions.shapiro import shapiro_wilk
+    values = _providers(duck)["power_score"].dropna().to_numpy()
+    row = [r for r in out if r.measure == "power_score" and r.group == "ALL"][0]
+    if len(values) <= 5000:
+        w, p = shapiro_wilk(values)
+        assert row.w == pytest.approx(round(w, 4), abs=1e-9)

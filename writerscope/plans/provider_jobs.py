@@ -431,3 +431,28 @@ SELECT count(*) AS providers, count(*) FILTER (WHERE hcp_segment = 'Writer') AS
        (SELECT count(DISTINCT territory_field_force__c) FROM territory_hierarchy) AS field_forces
 FROM p
 """
+
+
+def shapiro_wilk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapiro-Wilk normality of each provider measure, overall and per
+    segment, each on at most 5,000 values."""
+    from writerscope.operators.providers import PROVIDER_MEASURES
+    return significance.shapiro_wilk(_hcp(spark, data_dir), PROVIDER_MEASURES)
+
+
+def next_period_target(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
+    """Label providers whose territory's enrollments over the last
+    ``horizon`` months reach the median across providers."""
+    from writerscope.operators.labels import next_period_target as build
+    return build(_hcp(spark, data_dir), read_table(spark, data_dir, "monthly_kpis"), horizon)
+
+
+NEXT_PERIOD_TARGET_SQL = f"""
+WITH {_P}, e AS (SELECT * FROM monthly_kpis WHERE kpi_name__c = 'Enrollments'),
+m AS (SELECT max(month_begin_date__c) AS mx FROM e),
+t AS (SELECT territory_name__c AS t, coalesce(sum(kpi_value__c), 0) AS recent FROM e, m
+      WHERE territory_name__c IS NOT NULL AND month_begin_date__c >= mx - INTERVAL 3 MONTH GROUP BY 1),
+r AS (SELECT hcp_id, coalesce(t.recent, 0) AS recent_enrollments FROM p LEFT JOIN t ON p.territory_name = t.t),
+md AS (SELECT median(recent_enrollments) AS med FROM r)
+SELECT hcp_id, recent_enrollments, CASE WHEN recent_enrollments >= med THEN 1 ELSE 0 END AS target FROM r, md
+"""
