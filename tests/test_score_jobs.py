@@ -22,6 +22,8 @@ CASES = [
     ("classification_report", jobs.CLASSIFICATION_REPORT_SQL, ["class"]),
     ("roc_curve", jobs.ROC_CURVE_SQL, ["threshold"]),
     ("ranking_metrics", jobs.RANKING_METRICS_SQL, None),
+    ("run_summary", jobs.RUN_SUMMARY_SQL, ["run_id"]),
+    ("tier_migration", jobs.TIER_MIGRATION_SQL, ["from_tier", "to_tier"]),
 ]
 
 

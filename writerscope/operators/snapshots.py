@@ -185,3 +185,33 @@ def labelled_scores(snapshot: DataFrame, hcp: DataFrame) -> DataFrame:
     labels = distinct_providers(hcp).select("hcp_id", writer_label().alias("label"))
     return snapshot.join(labels, "hcp_id").select(
         "hcp_id", "label", "probability", F.when(F.col("probability") > 0.5, 1).otherwise(0).alias("prediction"))
+
+
+def run_summary(history: DataFrame) -> DataFrame:
+    """Per score run: providers, mean probability, share predicted to
+    enroll, and the change in mean probability from the previous run."""
+    from pyspark.sql import Window
+    per_provider = history.dropDuplicates(["run_id", "hcp_id"])
+    runs = per_provider.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("providers"), F.avg("probability").alias("_mean"),
+        F.avg(F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0)).alias("_share"))
+    # One row per run: a small aggregate, ordered in a single window.
+    prev = F.lag("_mean").over(Window.orderBy("run_id"))
+    return runs.select("run_id", "providers", r4("_mean").alias("mean_probability"),
+                       r4("_share").alias("share_enroll"), r4(F.col("_mean") - prev).alias("mean_change"))
+
+
+def tier_migration(history: DataFrame) -> DataFrame:
+    """Risk-tier transitions between the previous and the latest run;
+    providers present in only one run move from or to 'absent'."""
+    runs = history.select("run_id").distinct()
+    latest = runs.select(F.max("run_id")).scalar()
+    previous = runs.where(F.col("run_id") < latest).select(F.max("run_id")).scalar()
+    old = (history.where(F.col("run_id") == previous).dropDuplicates(["hcp_id"])
+           .select("hcp_id", risk_tier(F.col("probability")).alias("from_tier")))
+    new = (history.where(F.col("run_id") == latest).dropDuplicates(["hcp_id"])
+           .select("hcp_id", risk_tier(F.col("probability")).alias("to_tier")))
+    moves = old.join(new, "hcp_id", "full").select(
+        F.coalesce("from_tier", F.lit("absent")).alias("from_tier"),
+        F.coalesce("to_tier", F.lit("absent")).alias("to_tier"))
+    return moves.groupBy("from_tier", "to_tier").agg(F.count(F.lit(1)).alias("providers"))

@@ -267,3 +267,34 @@ r AS (SELECT *, sum(pos) OVER (ORDER BY th DESC) AS tp, sum(neg) OVER (ORDER BY
 SELECT CASE WHEN max(P) > 0 AND max(N) > 0 THEN sum(pos * (neg_below + 0.5 * neg)) / (max(P) * max(N)) END AS roc_auc,
        CASE WHEN max(P) > 0 THEN sum(pos * tp::DOUBLE / (tp + fp)) / max(P) END AS pr_auc FROM r
 """
+
+
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per score run: providers, mean probability, share predicted to
+    enroll and change from the previous run."""
+    return snapshots.run_summary(read_table(spark, data_dir, "score_history"))
+
+
+RUN_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT ON (run_id, hcp_id) run_id, hcp_id, probability FROM score_history),
+r AS (SELECT run_id, count(*) AS providers, avg(probability) AS m,
+             avg(CASE WHEN probability > 0.5 THEN 1.0 ELSE 0.0 END) AS s FROM d GROUP BY 1)
+SELECT run_id, providers, round_even(m * 10000, 0) / 10000 AS mean_probability,
+       round_even(s * 10000, 0) / 10000 AS share_enroll,
+       round_even((m - lag(m) OVER (ORDER BY run_id)) * 10000, 0) / 10000 AS mean_change FROM r
+"""
+
+
+def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk-tier transitions from the previous score run to the latest."""
+    return snapshots.tier_migration(read_table(spark, data_dir, "score_history"))
+
+
+TIER_MIGRATION_SQL = f"""
+WITH runs AS (SELECT DISTINCT run_id FROM score_history),
+l AS (SELECT max(run_id) AS r FROM runs), pr AS (SELECT max(run_id) AS r FROM runs WHERE run_id < (SELECT r FROM l)),
+o AS (SELECT DISTINCT ON (hcp_id) hcp_id, {_TIER} AS t FROM score_history WHERE run_id = (SELECT r FROM pr)),
+n AS (SELECT DISTINCT ON (hcp_id) hcp_id, {_TIER} AS t FROM score_history WHERE run_id = (SELECT r FROM l))
+SELECT coalesce(o.t, 'absent') AS from_tier, coalesce(n.t, 'absent') AS to_tier, count(*) AS providers
+FROM o FULL OUTER JOIN n ON o.hcp_id = n.hcp_id GROUP BY 1, 2
+"""
