@@ -138,6 +138,12 @@ def _with_quartiles(df: DataFrame) -> DataFrame:
     return df.join(quartiles, "hcp_id", "left")
 
 
+#: Above this many providers the feature table fills gaps with sketch
+#: medians (rank error about 1e-4) instead of exact ones, whose single final
+#: merge holds every distinct value of every column.
+EXACT_MEDIAN_LIMIT = 5_000_000
+
+
 def impute(df: DataFrame, approximate: bool = False) -> DataFrame:
     """Counts and flags get 0; other numeric columns get their median."""
     numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name != "hcp_id"]
@@ -189,6 +195,8 @@ def build_feature_table(catalog, channels: list | None = None, approximate: bool
     table = _with_specialty(table, hcp)
     table = _with_quartiles(_with_derived(table))
     table = cut_lineage(table)
+    if not approximate:
+        approximate = table.count() > EXACT_MEDIAN_LIMIT
     return impute(table, approximate), channels
 
 

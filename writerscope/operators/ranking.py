@@ -98,8 +98,11 @@ def value_rank_table(df: DataFrame, value_col: str, buckets: int | None = None)
     ``pct_rank`` = avg_rank / n (pandas ``rank(pct=True)``) and
     ``desc_rank`` (the same counted from the largest value).
     """
+    # One row per distinct value: far smaller than the input, and read by
+    # the sampling, the per-range totals and the running sums, so it is kept
+    # rather than recomputed from the input each time.
     counts = (df.where(F.col(value_col).isNotNull())
-              .groupBy(value_col).agg(F.count(F.lit(1)).alias("ties")))
+              .groupBy(value_col).agg(F.count(F.lit(1)).alias("ties"))).persist()
     ranked = with_running_totals(counts, [value_col], ["ties"], buckets)
     return ranked.select(
         value_col,
