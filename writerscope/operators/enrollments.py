@@ -231,20 +231,19 @@ def territory_totals(kpis: DataFrame) -> DataFrame:
 
 
 def territory_pareto(kpis: DataFrame) -> DataFrame:
-    """Territories by descending total with the cumulative share of all.
-
-    Ranks and running sums come from the range-bucketed running total, so
-    no step needs all territories in one partition.
-    """
-    from writerscope.operators.ranking import with_running_totals
-    totals = territory_totals(kpis).withColumns({"_neg": -F.col("total"), "_one": F.lit(1)})
-    run = with_running_totals(totals, ["_neg", "territory_name"], ["total", "_one"])
-    running = F.col("before_total") + F.col("total")
-    grand = F.col("total_total")
-    return run.select(
-        "territory_name", "total", (F.col("before__one") + 1).cast("int").alias("rank"),
-        F.when(grand != 0, running / grand * 100).alias("cum_pct"),
-        (F.col("before_total") < grand * 0.8).alias("in_first_80"))
+    """Territories by descending total with the cumulative share of all."""
+    totals = territory_totals(kpis)
+    # One row per territory: an aggregate bounded by the territory list, so
+    # a single ordered window is cheap.
+    order = Window.orderBy(F.col("total").desc(), F.col("territory_name").asc())
+    running = F.sum("total").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    grand = F.sum("total").over(Window.partitionBy())
+    out = totals.select("territory_name", "total", F.row_number().over(order).alias("rank"),
+                        running.alias("_running"), grand.alias("_grand"))
+    return out.select(
+        "territory_name", "total", "rank",
+        F.when(F.col("_grand") != 0, F.col("_running") / F.col("_grand") * 100).alias("cum_pct"),
+        ((F.col("_running") - F.col("total")) < F.col("_grand") * 0.8).alias("in_first_80"))
 
 
 def top_bottom_territories(kpis: DataFrame, k: int = 5) -> DataFrame:

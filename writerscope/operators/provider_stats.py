@@ -80,29 +80,28 @@ def correlation_matrix(hcp: DataFrame, measures=PROVIDER_MEASURES, fill_zero: bo
                        deduplicate: bool = True) -> DataFrame:
     """Pairwise-complete Pearson correlation for every pair (a before b).
 
-    One pass computes, for each pair, the co-moments over rows where both are
-    present; r is NULL when fewer than two pairs exist or either side is
-    constant over them.
+    Each row contributes one (a, b, x, y) item per pair of measures where
+    both are present (a fixed number per row, set by the schema); a grouped
+    aggregate of co-moments then gives r.  Partial aggregation runs in the
+    same stage as the expansion, so only one small row per pair and
+    partition is shuffled.  r is NULL when fewer than two pairs exist or
+    either side is constant over them.
     """
     providers = distinct_providers(hcp) if deduplicate else hcp
     cols = {m: (F.coalesce(F.col(m).cast("double"), F.lit(0.0)) if fill_zero else F.col(m).cast("double"))
             for m in measures}
     data = providers.select(*[c.alias(m) for m, c in cols.items()])
-    aggs, pairs = [], []
-    for i, a in enumerate(measures):
-        for b in measures[i + 1:]:
-            k = len(pairs)
-            pairs.append((a, b))
-            aggs += [F.regr_count(F.col(b), F.col(a)).alias(f"n{k}"),
-                     F.regr_sxy(F.col(b), F.col(a)).alias(f"sxy{k}"),
-                     F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx{k}"),
-                     F.regr_syy(F.col(b), F.col(a)).alias(f"syy{k}")]
-    one = data.agg(*aggs)
-    items = [F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"),
-                      F.col(f"n{k}").alias("pairs"),
-                      F.try_divide(F.col(f"sxy{k}"), F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}"))).alias("r"))
-             for k, (a, b) in enumerate(pairs)]
-    return one.select(F.inline(F.array(*items)))
+    pairs = [(a, b) for i, a in enumerate(measures) for b in measures[i + 1:]]
+    items = F.array(*[F.struct(F.lit(k).alias("k"), F.col(a).alias("x"), F.col(b).alias("y"))
+                      for k, (a, b) in enumerate(pairs)])
+    long = data.select(F.inline(items)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = long.groupBy("k").agg(F.count(F.lit(1)).alias("pairs"), F.regr_sxy("y", "x").alias("sxy"),
+                                  F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+    names = providers.sparkSession.createDataFrame(
+        [(k, a, b) for k, (a, b) in enumerate(pairs)], "k int, measure_a string, measure_b string")
+    return names.join(stats, "k", "left").select(
+        "measure_a", "measure_b", F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
+        F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))).alias("r"))
 
 
 def flag_stats(hcp: DataFrame, flags=FLAG_COLUMNS) -> DataFrame:

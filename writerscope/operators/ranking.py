@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SAMPLE_PER_BUCKET = 40
+#: Inputs up to this many rows are ordered in a single range: one task sorts
+#: them easily, and the sampling pass is skipped.
+SINGLE_RANGE_ROWS = 1_000_000
 
 
 def _key_at_least(cols: Sequence[str], bound: Sequence, types: dict) -> Column:
@@ -31,7 +34,8 @@ def _key_at_least(cols: Sequence[str], bound: Sequence, types: dict) -> Column:
     return expr
 
 
-def _bucket_column(df: DataFrame, order_cols: Sequence[str], buckets: int, seed: int) -> Column:
+def _bucket_column(df: DataFrame, order_cols: Sequence[str], buckets: int, seed: int,
+                   single_range_rows: int | None = None) -> Column:
     """Range bucket of each row: how many sampled split points it reaches.
 
     The count of split points at or below a key never decreases as the key
@@ -41,7 +45,8 @@ def _bucket_column(df: DataFrame, order_cols: Sequence[str], buckets: int, seed:
     if buckets <= 1:
         return F.lit(0)
     n = df.count()
-    if n <= buckets:
+    limit = SINGLE_RANGE_ROWS if single_range_rows is None else single_range_rows
+    if n <= max(buckets, limit):
         return F.lit(0)
     fraction = min(1.0, _SAMPLE_PER_BUCKET * buckets / n)
     sample = [tuple(r) for r in df.select(*order_cols).sample(False, fraction, seed).collect()]
@@ -62,7 +67,7 @@ def _bucket_column(df: DataFrame, order_cols: Sequence[str], buckets: int, seed:
 
 
 def with_running_totals(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[str],
-                        buckets: int | None = None, seed: int = 7) -> DataFrame:
+                        buckets: int | None = None, seed: int = 7, single_range_rows: int | None = None) -> DataFrame:
     """Add ``before_<c>`` (sum of ``c`` over all rows strictly earlier in
     ``order_cols`` order) and ``total_<c>`` (sum over all rows) for each
     ``c`` in ``sum_cols``.
@@ -73,7 +78,7 @@ def with_running_totals(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequ
     spark = df.sparkSession
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn("_bucket", _bucket_column(df, order_cols, buckets, seed))
+    keyed = df.withColumn("_bucket", _bucket_column(df, order_cols, buckets, seed, single_range_rows))
     per_bucket = keyed.groupBy("_bucket").agg(*[F.sum(c).alias(c) for c in sum_cols])
     # One row per bucket: bounded by ``buckets``, so a single-partition
     # window and a broadcast of the result are safe.
