@@ -60,8 +60,7 @@ def one_hot(df: DataFrame, col: str, prefix: str, values) -> DataFrame:
 def channel_features(kpis: DataFrame) -> list:
     """Channel feature names present in the enrollment rows (a small
     categorical domain), sorted."""
-    long = territory.channel_mix_long(kpis)
-    return sorted(r[0] for r in long.select("feature").distinct().collect())
+    return territory.channel_feature_names(kpis)
 
 
 def territory_frame(catalog, channels: list | None) -> DataFrame | None:
@@ -73,8 +72,7 @@ def territory_frame(catalog, channels: list | None) -> DataFrame | None:
         blocks.append(territory.meeting_features(catalog["monthly_meetings"]))
     if "monthly_kpis" in catalog:
         kpis = catalog["monthly_kpis"]
-        blocks.append(territory.enrollment_history(kpis))
-        blocks.append(territory.enrollment_recency(kpis))
+        blocks.append(territory.enrollment_history_and_recency(kpis))
         if channels:
             blocks.append(territory.channel_mix_wide(kpis, channels))
     if "writers_prescribers" in catalog:
@@ -89,7 +87,26 @@ def territory_frame(catalog, channels: list | None) -> DataFrame | None:
         blocks.append(territory.territory_channel_hhi(catalog["monthly_units"]))
     if not blocks:
         return None
-    return reduce(lambda a, b: a.join(b, KEY, "full"), blocks)
+    # Each block has at most one row per territory: stacking them and taking
+    # the non-null value per column merges them with a single shuffle of the
+    # (small) territory rows instead of a chain of full outer joins.
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), blocks)
+    columns = [c for c in stacked.columns if c != KEY]
+    return stacked.groupBy(KEY).agg(*[F.max(F.col(f"`{c}`")).alias(c) for c in columns])
+
+
+#: Largest row count of a lookup side that is broadcast to every task.
+BROADCAST_ROWS = 2_000_000
+
+
+def attach_small(big: DataFrame, small: DataFrame, key: str, how: str = "left",
+                 limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Join a lookup table onto ``big``: broadcast when it holds at most
+    ``limit`` rows (checked on the materialised table), else a shuffle join
+    that adaptive execution can split when keys are skewed."""
+    if small.count() <= limit:
+        return big.join(F.broadcast(small), key, how)
+    return big.join(small, key, how)
 
 
 def _with_hco_profile(df: DataFrame, kpis: DataFrame) -> DataFrame:
@@ -169,16 +186,16 @@ def build_feature_table(catalog, channels: list | None = None, approximate: bool
     providers = distinct_providers(hcp).select(*ID_COLUMNS, *PROVIDER_MEASURES)
     if channels is None and "monthly_kpis" in catalog:
         channels = channel_features(catalog["monthly_kpis"])
-    regions = [r[0] for r in providers.select("region_name").where(F.col("region_name").isNotNull())
-               .distinct().collect()]
-    specialties = [r[0] for r in providers.select(F.upper("specialty")).where(F.col("specialty").isNotNull())
-                   .distinct().collect()]
+    # Category values for one-hot columns: small domains, one aggregate.
+    domains = providers.agg(F.collect_set("region_name").alias("r"),
+                            F.collect_set(F.upper("specialty")).alias("s")).collect()[0]
+    regions, specialties = list(domains["r"]), list(domains["s"])
     base = one_hot(providers, "region_name", "region_", regions)
     base = base.withColumn("_spec_upper", F.upper("specialty"))
     base = one_hot(base, "_spec_upper", "specialty_", specialties).drop("_spec_upper")
     terr = territory_frame(catalog, channels)
     if terr is not None:
-        base = base.join(terr, KEY, "left")
+        base = attach_small(base, cut_lineage(terr), KEY)
     table = cut_lineage(composites.with_power_score(base))
     if "monthly_kpis" in catalog:
         table = _with_hco_profile(table, catalog["monthly_kpis"])

@@ -120,6 +120,43 @@ def value_rank_table(df: DataFrame, value_col: str, buckets: int | None = None)
     }).withColumn("pct_rank", F.col("avg_rank") / F.col("n"))
 
 
+def value_rank_tables(df: DataFrame, columns: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """Average-tie rank tables of several columns in one pass.
+
+    One row per (``measure``, distinct non-null ``value``) with ``below``,
+    ``ties``, ``n``, ``avg_rank`` and ``pct_rank`` computed within each
+    measure.  All columns share a single value-count aggregate and a single
+    set of running totals ordered by (measure, value); per-measure offsets
+    come from a table with one row per measure.
+    """
+    items = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+                      for c in columns])
+    long = df.select(F.inline(items)).where(F.col("value").isNotNull())
+    counts = long.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("ties")).persist()
+    ranked = with_running_totals(counts, ["measure", "value"], ["ties"], buckets)
+    # One row per measure: a bounded broadcast.
+    per = counts.groupBy("measure").agg(F.sum("ties").alias("n"))
+    starts = ranked.groupBy("measure").agg(F.min("before_ties").alias("_start"))
+    out = ranked.join(F.broadcast(per), "measure").join(F.broadcast(starts), "measure")
+    below = F.col("before_ties") - F.col("_start")
+    return out.select("measure", "value", below.alias("below"), "ties", "n").withColumns({
+        "avg_rank": F.col("below") + (F.col("ties") + 1) / 2.0}).withColumn(
+        "pct_rank", F.col("avg_rank") / F.col("n"))
+
+
+def with_percentile_ranks(df: DataFrame, columns: dict, buckets: int | None = None) -> DataFrame:
+    """Add, for each ``target: source`` pair, the average-tie percentile
+    rank of ``source`` over the rows of ``df`` (one shared ranking pass)."""
+    sources = list(dict.fromkeys(columns.values()))
+    tables = value_rank_tables(df, sources, buckets)
+    out = df
+    for target, source in columns.items():
+        table = tables.where(F.col("measure") == F.lit(source)).select(
+            F.col("value").alias("_rank_v"), F.col("pct_rank").alias(target))
+        out = out.join(table, F.col(source).cast("double") == F.col("_rank_v"), "left").drop("_rank_v")
+    return out
+
+
 def with_percentile_rank(df: DataFrame, value_col: str, out_col: str,
                          buckets: int | None = None) -> DataFrame:
     """Add ``out_col`` = average-tie percentile rank of ``value_col`` over the

@@ -95,14 +95,42 @@ def channel_mix_long(kpis: DataFrame) -> DataFrame:
             .select(KEY, "feature", F.coalesce("value", F.lit(0.0)).alias("value")))
 
 
+def channel_feature_names(kpis: DataFrame) -> list:
+    """Channel feature names present among enrollment rows with a territory
+    and a channel (a small categorical domain), sorted."""
+    rows = kpi_rows(kpis).where(F.col(FACT_KEY).isNotNull() & F.col("kpi_value_for__c").isNotNull())
+    names = rows.select(channel_feature_name(F.col("kpi_value_for__c")).alias("f")).distinct().collect()
+    return sorted(r.f for r in names)
+
+
 def channel_mix_wide(kpis: DataFrame, features: list[str]) -> DataFrame:
     """One column per channel feature (names fixed by the caller, e.g. the
-    list stored with a model), one row per territory."""
-    long = channel_mix_long(kpis)
-    wide = long.groupBy(KEY).pivot("feature", features).agg(F.first("value"))
+    list stored with a model), one row per territory, 0 when absent."""
+    rows = kpi_rows(kpis).where(F.col(FACT_KEY).isNotNull() & F.col("kpi_value_for__c").isNotNull())
+    keyed = rows.select(F.col(FACT_KEY).alias(KEY), channel_feature_name(F.col("kpi_value_for__c")).alias("_f"),
+                        "kpi_value__c")
+    wide = keyed.groupBy(KEY).pivot("_f", features).agg(F.sum("kpi_value__c"))
     return wide.select(KEY, *[F.coalesce(F.col(f"`{f}`"), F.lit(0.0)).alias(f) for f in features])
 
 
+def enrollment_history_and_recency(kpis: DataFrame, months=(6, 12)) -> DataFrame:
+    """Enrollment history and trailing-window features in one pass over the
+    enrollment rows.  Window columns are NULL for territories without rows
+    in the longest window, as if that block were joined separately."""
+    longest = max(months)
+    rows = with_window_flags(kpi_rows(kpis), months)
+    v = F.col("kpi_value__c")
+    active = F.count_if(F.col(f"_in_{longest}m")) > 0
+    aggs = [r2(_sum0(v)).alias("territory_enrollment_sum"), r2(F.avg(v)).alias("territory_enrollment_mean"),
+            r2(F.stddev_samp(v)).alias("territory_enrollment_std"), F.count(v).alias("territory_enrollment_count"),
+            r2(F.max(v)).alias("territory_enrollment_max")]
+    for n in months:
+        inside = F.when(F.col(f"_in_{n}m"), v)
+        aggs += [F.when(active, r2(F.coalesce(F.sum(inside), F.lit(0.0)))).alias(f"enrollment_{n}m_sum"),
+                 F.when(active, r2(F.avg(inside))).alias(f"enrollment_{n}m_mean")]
+    return _by_territory(rows, *aggs)
+
+
 _WRITER = {
     "new_writers": "number_of_new_writers__c",
     "repeat_writers": "number_of_repeat_writers__c",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: adaptive execution (runtime broadcast of
@@ -64,10 +66,14 @@ def output_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return it.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder
+    and return the table read back.
 
-    Reliable checkpoints survive the loss of an executor, unlike cached or
-    locally checkpointed blocks.
+    The plan runs once (an eager ``checkpoint()`` runs it twice: once to
+    count, once to write), the files survive the loss of an executor, and
+    later stages start from real table statistics.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
