@@ -85,3 +85,18 @@ def test_importance_of_logistic_is_an_error(spark, data_dir):
     model = modeling.fit_classifier(split.where(~F.col("is_test")), jobs.MEASURES, LIGHT[0])
     with pytest.raises(ValueError):
         selection.importance_table(spark, model.stages[-1], jobs.MEASURES)
+
+
+def test_mutual_information_finds_a_planted_signal(spark):
+    import numpy as np
+    from writerscope.operators import selection
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(3000):
+        label = int(i % 4 == 0)
+        # Made-up features: one carries the label, one is noise.
+        rows.append((label, float(label * 2 + rng.normal()), float(rng.normal())))
+    df = spark.createDataFrame(rows, "label int, signal double, noise double")
+    out = {r.feature: r for r in selection.mutual_information(df, ["signal", "noise"]).collect()}
+    assert out["signal"].rank == 1 and out["signal"].mutual_information > 5 * out["noise"].mutual_information
+    assert out["noise"].mutual_information >= 0

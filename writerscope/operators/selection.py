@@ -110,19 +110,27 @@ def mutual_information(examples: DataFrame, features: Sequence[str], bins: int =
     """
     filled = examples.select(F.col(label).alias("_y"), *[_filled(f).alias(f) for f in features])
     probs = [i / bins for i in range(1, bins)]
-    edges = filled.select(F.struct(*[F.percentile_approx(f, probs, 10000).alias(f) for f in features])).scalar()
-    binned = filled.select("_y", *[F.size(F.filter(edges[f], lambda e, c=f: e < F.col(c))).alias(f)
-                                   for f in features])
+    # bins - 1 split points per feature: a bounded result of one aggregate.
+    edges = filled.agg(*[F.percentile_approx(f, probs, 10000).alias(f) for f in features]).collect()[0]
+
+    def bin_of(f):
+        total = F.lit(0)
+        for e in sorted(set(edges[f] or [])):
+            total = total + F.when(F.col(f) > F.lit(float(e)), 1).otherwise(0)
+        return total
+
+    binned = filled.select("_y", *[bin_of(f).alias(f) for f in features])
     long = binned.unpivot(["_y"], list(features), "feature", "bin")
-    cells = long.groupBy("feature", "bin", "_y").agg(F.count(F.lit(1)).alias("n"))
+    cells = long.groupBy("feature", "bin", "_y").agg(F.count(F.lit(1)).alias("_nxy"))
     from pyspark.sql import Window
-    by_feature = Window.partitionBy("feature")
+    # Rows per feature are bins x classes: small windows.
     cells = cells.select(
-        "feature", "n", F.sum("n").over(by_feature).alias("N"),
-        F.sum("n").over(Window.partitionBy("feature", "bin")).alias("nb"),
-        F.sum("n").over(Window.partitionBy("feature", "_y")).alias("ny"))
+        "feature", "_nxy", F.sum("_nxy").over(Window.partitionBy("feature")).alias("_total"),
+        F.sum("_nxy").over(Window.partitionBy("feature", "bin")).alias("_nx"),
+        F.sum("_nxy").over(Window.partitionBy("feature", "_y")).alias("_ny"))
     mi = cells.groupBy("feature").agg(
-        F.sum(F.col("n") / F.col("N") * F.log(F.col("n") * F.col("N") / (F.col("nb") * F.col("ny")))).alias("mi"))
+        F.sum(F.col("_nxy") / F.col("_total")
+              * F.log(F.col("_nxy") * F.col("_total") / (F.col("_nx") * F.col("_ny")))).alias("mi"))
     ranked = mi.select("feature", F.greatest(F.col("mi"), F.lit(0.0)).alias("mutual_information"))
     from pyspark.sql import Window as W
     out = ranked.withColumn("rank", F.row_number().over(W.orderBy(F.col("mutual_information").desc(), "feature")))
