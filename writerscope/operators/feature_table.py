@@ -161,26 +161,52 @@ def _with_quartiles(df: DataFrame) -> DataFrame:
 EXACT_MEDIAN_LIMIT = 5_000_000
 
 
-def impute(df: DataFrame, approximate: bool = False) -> DataFrame:
-    """Counts and flags get 0; other numeric columns get their median."""
+def fill_values(df: DataFrame, approximate: bool = False) -> dict:
+    """Imputation values per numeric column: 0 for counts and flags (name
+    contains sum, count, flag or enrollment_channel), the median otherwise.
+    One aggregate; the result has one entry per column."""
     numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name != "hcp_id"]
-    zero = [c for c in numeric if any(t in c.lower() for t in ("sum", "count", "flag", "enrollment_channel"))]
+    zero = [c for c in numeric if _is_count_name(c)]
     rest = [c for c in numeric if c not in zero]
-    exprs = {c: F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType)) for c in zero}
+    values = {c: 0.0 for c in zero}
     if rest:
-        agg = (lambda c: F.percentile_approx(F.col(c).cast("double"), 0.5, 10000)) if approximate else \
-            (lambda c: F.median(F.col(c).cast("double")))
-        medians = df.select(F.struct(*[agg(c).alias(c) for c in rest])).scalar()
-        exprs.update({c: F.coalesce(F.col(c).cast("double"), medians[c]) for c in rest})
-    return df.withColumns(exprs)
-
-
-def build_feature_table(catalog, channels: list | None = None, approximate: bool = False) -> tuple:
+        if approximate:
+            aggs = [F.percentile_approx(F.col(c).cast("double"), 0.5, 10000).alias(c) for c in rest]
+        else:
+            aggs = [F.median(F.col(c).cast("double")).alias(c) for c in rest]
+        row = df.agg(*aggs).collect()[0]
+        values.update({c: (None if row[c] is None else float(row[c])) for c in rest})
+    return values
+
+
+def _is_count_name(name: str) -> bool:
+    return any(t in name.lower() for t in ("sum", "count", "flag", "enrollment_channel"))
+
+
+def impute(df: DataFrame, values: dict) -> DataFrame:
+    """Fill NULLs with the given per-column values.  Count columns keep
+    their type; median-filled columns become doubles (also when the column
+    has no value at all), so the schema never depends on the data."""
+    exprs = {}
+    for c, v in values.items():
+        if c not in df.columns:
+            continue
+        if _is_count_name(c):
+            exprs[c] = F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType))
+        else:
+            fill = F.lit(None).cast("double") if v is None else F.lit(float(v))
+            exprs[c] = F.coalesce(F.col(c).cast("double"), fill)
+    return df.withColumns(exprs) if exprs else df
+
+
+def build_feature_table(catalog, channels: list | None = None, approximate: bool = False,
+                        fills: dict | None = None) -> tuple:
     """Build the provider feature table from a loaded catalog.
 
-    ``channels`` fixes the channel-mix columns (pass the list stored with a
-    model when scoring); by default they come from the data.  Returns the
-    table and the channel list used.
+    ``channels`` fixes the channel-mix columns and ``fills`` the imputation
+    values (pass those stored with a model when scoring); by default both
+    come from the data.  Returns the table, the channel list and the fill
+    values used.
     """
     hcp = catalog["hcp_universe"]
     providers = distinct_providers(hcp).select(*ID_COLUMNS, *PROVIDER_MEASURES)
@@ -212,9 +238,11 @@ def build_feature_table(catalog, channels: list | None = None, approximate: bool
     table = _with_specialty(table, hcp)
     table = _with_quartiles(_with_derived(table))
     table = cut_lineage(table)
-    if not approximate:
-        approximate = table.count() > EXACT_MEDIAN_LIMIT
-    return impute(table, approximate), channels
+    if fills is None:
+        if not approximate:
+            approximate = table.count() > EXACT_MEDIAN_LIMIT
+        fills = fill_values(table, approximate)
+    return impute(table, fills), channels, fills
 
 
 def feature_columns(table: DataFrame) -> list:
