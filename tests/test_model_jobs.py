@@ -100,3 +100,27 @@ def test_mutual_information_finds_a_planted_signal(spark):
     out = {r.feature: r for r in selection.mutual_information(df, ["signal", "noise"]).collect()}
     assert out["signal"].rank == 1 and out["signal"].mutual_information > 5 * out["noise"].mutual_information
     assert out["noise"].mutual_information >= 0
+
+
+def test_saved_model_scores_the_same_after_reload(spark, data_dir):
+    from writerscope.sources import models as store
+    split = jobs.split_examples(spark, data_dir)
+    model = modeling.fit_classifier(split.where(~F.col("is_test")), jobs.MEASURES, LIGHT[1])
+    path = store.register(spark, model, "roundtrip|forest", "check", data_dir, store.new_run_id(),
+                          {"features": jobs.MEASURES})
+    entry = store.latest(spark, key="roundtrip|forest")
+    assert entry["path"] == path and entry["info"]["features"] == jobs.MEASURES
+    test = split.where(F.col("is_test"))
+    before = {r.hcp_id: r.probability for r in modeling.holdout_predictions(model, test).collect()}
+    after = {r.hcp_id: r.probability for r in modeling.holdout_predictions(store.load(entry), test).collect()}
+    assert before == after
+
+
+def test_attach_segment_fetches_or_fails(spark):
+    from writerscope.operators.providers import attach_segment
+    feats = spark.createDataFrame([("H1", 1.0), ("H2", 2.0)], "hcp_id string, x double")
+    hcp = spark.createDataFrame([("H1", "Writer"), ("H1", "Writer")], "hcp_id string, hcp_segment string")
+    got = {r.hcp_id: r.hcp_segment for r in attach_segment(feats, hcp).collect()}
+    assert got == {"H1": "Writer", "H2": None}
+    with pytest.raises(ValueError):
+        attach_segment(feats, hcp.drop("hcp_segment"))

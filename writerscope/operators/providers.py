@@ -35,3 +35,13 @@ def labelled_examples(hcp: DataFrame, measures=PROVIDER_MEASURES) -> DataFrame:
     return providers.select(
         "hcp_id", writer_label().alias("label"),
         *[F.coalesce(F.col(m).cast("double"), F.lit(0.0)).alias(m) for m in measures])
+
+
+def attach_segment(features: DataFrame, hcp: DataFrame, key: str = "hcp_id") -> DataFrame:
+    """Make sure ``features`` carries ``hcp_segment``: fetch it by provider
+    id from the provider table when absent.  Raises when neither has it."""
+    if "hcp_segment" in features.columns:
+        return features
+    if "hcp_segment" not in hcp.columns:
+        raise ValueError("hcp_segment is in neither the features nor the provider table")
+    return features.join(distinct_providers(hcp, key).select(key, "hcp_segment"), key, "left")
