@@ -113,9 +113,9 @@ def channel_concentration(kpis: DataFrame) -> DataFrame:
     """Herfindahl index of the rounded channel shares, class and top channel."""
     summary = channel_summary(kpis)
     top = summary.orderBy(F.col("_raw_total").desc(), F.col("channel").asc()).limit(1)
-    hhi = summary.agg(r4(F.sum(F.pow(F.col("pct_of_total") / 100, 2))).alias("hhi")).select(
-        "hhi", top.select("channel").scalar().alias("top_channel"),
-        top.select("pct_of_total").scalar().alias("top_share"))
+    hhi = summary.agg(r4(F.sum(F.pow(F.col("pct_of_total") / 100, 2))).alias("hhi")).withColumn(
+        "_top", top.select(F.struct("channel", "pct_of_total")).scalar()).select(
+        "hhi", F.col("_top.channel").alias("top_channel"), F.col("_top.pct_of_total").alias("top_share"))
     return hhi.select(
         "hhi",
         F.when(F.col("hhi") > 0.25, "Highly Concentrated").when(F.col("hhi") > 0.15, "Moderate")
@@ -187,11 +187,12 @@ def value_histogram(values: DataFrame, value_col: str, bins: int = 30) -> DataFr
     """
     v = F.col(value_col)
     present = values.where(v.isNotNull()).select(v.cast("double").alias("_v"))
-    lo0 = present.select(F.min("_v")).scalar()
-    hi0 = present.select(F.max("_v")).scalar()
+    span = present.select(F.struct(F.min("_v").alias("lo"), F.max("_v").alias("hi"),
+                                   F.count(F.lit(1)).alias("n"))).scalar()
+    lo0, hi0 = F.col("_span.lo"), F.col("_span.hi")
     lo = F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0)
     hi = F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0)
-    placed = present.withColumns({"_lo": lo, "_w": (hi - lo) / bins})
+    placed = present.withColumn("_span", span).withColumns({"_lo": lo, "_w": (hi - lo) / bins})
     raw = F.least(F.greatest(F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("int") + 1, F.lit(1)),
                   F.lit(bins))
     placed = placed.withColumn("_b0", raw)
@@ -201,7 +202,7 @@ def value_histogram(values: DataFrame, value_col: str, bins: int = 30) -> DataFr
          .when((F.col("_v") >= _bin_start(F.col("_b0") + 1)) & (F.col("_b0") < bins), F.col("_b0") + 1)
          .otherwise(F.col("_b0")))
     counts = placed.groupBy("bin").agg(F.count(F.lit(1)).alias("rows"))
-    grid = (present.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 0)
+    grid = (present.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 0).withColumn("_span", span)
             .select(lo.alias("_lo"), ((hi - lo) / bins).alias("_w"),
                     F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")))
     return (grid.join(counts, "bin", "left")

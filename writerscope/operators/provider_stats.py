@@ -189,9 +189,10 @@ def potential_target(hcp: DataFrame) -> DataFrame:
     seg = F.col("hcp_segment")
     seg_points = (F.when(seg == "Writer", 3).when(seg == "Potential Writer", 2)
                   .when(seg == "Lapsed Writer", 1).otherwise(0))
-    pmin = providers.select(F.min("power_score")).scalar()
-    pmax = providers.select(F.max("power_score")).scalar()
-    cmax = providers.select(F.max("total_calls")).scalar()
+    ranges = providers.select(F.struct(F.min("power_score").alias("pmin"), F.max("power_score").alias("pmax"),
+                                       F.max("total_calls").alias("cmax"))).scalar()
+    providers = providers.withColumn("_r", ranges)
+    pmin, pmax, cmax = F.col("_r.pmin"), F.col("_r.pmax"), F.col("_r.cmax")
     score = (0.4 * seg_points + 0.3 * (F.col("power_score") - pmin) / (pmax - pmin + 0.001)
              + 0.15 * F.col("called_when_suggested_pct") / 100
              + 0.15 * F.col("total_calls") / (cmax + 1))
@@ -244,7 +245,8 @@ def impute_missing(hcp: DataFrame) -> DataFrame:
     exprs = {c: F.coalesce(F.col(c), F.lit(0)) for c in zero_fill}
     if median_fill:
         medians = providers.select(F.struct(*[F.median(c).alias(c) for c in median_fill])).scalar()
-        exprs.update({c: F.coalesce(F.col(c).cast("double"), medians[c]) for c in median_fill})
+        providers = providers.withColumn("_med", medians)
+        exprs.update({c: F.coalesce(F.col(c).cast("double"), F.col(f"_med.{c}")) for c in median_fill})
     return providers.select("hcp_id", *[exprs[c].alias(c) for c in numeric])
 
 

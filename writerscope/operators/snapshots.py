@@ -61,8 +61,9 @@ def score_summary(snapshot: DataFrame) -> DataFrame:
     ).groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("providers"))
     grid_items = ([("prediction", v) for v in ("0", "1")] + [("risk_tier", t) for t in RISK_TIERS])
     grid = snapshot.sparkSession.createDataFrame(grid_items, "dimension string, value string")
-    out = grid.join(counts, ["dimension", "value"], "left").withColumn(
-        "providers", F.coalesce("providers", F.lit(0)).cast("bigint"))
+    out = grid.join(counts, ["dimension", "value"], "left").withColumns({
+        "providers": F.coalesce("providers", F.lit(0)).cast("bigint"), "_stats": stats})
+    stats = F.col("_stats")
     return out.select(
         "dimension", "value", "providers", r2(F.col("providers") / stats["total"] * 100).alias("pct"),
         stats["total"].alias("total"), stats["mean_p"].alias("mean_p"), stats["median_p"].alias("median_p"),

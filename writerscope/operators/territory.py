@@ -235,7 +235,8 @@ def hco_enrollment_profile(hcp: DataFrame, kpis: DataFrame) -> DataFrame:
     cols = ["hco_total_enrollments", "hco_avg_monthly_enrollments", "hco_enrollment_volatility",
             "hco_rare_disease_score"]
     medians = ranked.select(F.struct(*[F.median(c).alias(c) for c in cols])).scalar()
-    return ranked.select("hcp_id", *[F.coalesce(F.col(c), medians[c], F.lit(0.0)).alias(c) for c in cols])
+    ranked = ranked.withColumn("_med", medians)
+    return ranked.select("hcp_id", *[F.coalesce(F.col(c), F.col(f"_med.{c}"), F.lit(0.0)).alias(c) for c in cols])
 
 
 def specialty_mix(hcp: DataFrame) -> DataFrame:

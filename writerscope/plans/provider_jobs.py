@@ -374,13 +374,14 @@ def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         r2(F.count_if(F.col("power_score") > 0.5) / F.count(F.lit(1)) * 100).alias("high_power_pct"))
     enr = e.agg(F.sum("kpi_value__c").alias("total_enrollments"),
                 (F.count_if(F.col("kpi_value__c") == 0) / F.count(F.lit(1)) > 0.3).alias("zero_inflated"))
-    return enr.select(
+    # Each one-row statistic is evaluated once and read field by field.
+    one = enr.withColumns({"_p": prov.select(F.struct("*")).scalar(),
+                           "_t": top.select(F.struct("channel", "total")).scalar(), "_cs": channel_sum})
+    return one.select(
         "total_enrollments", F.coalesce("zero_inflated", F.lit(False)).alias("zero_inflated"),
-        prov.select("providers").scalar().alias("providers"),
-        prov.select("refill_pct").scalar().alias("refill_pct"),
-        prov.select("high_power_pct").scalar().alias("high_power_pct"),
-        top.select("channel").scalar().alias("top_channel"),
-        r2(F.try_divide(top.select("total").scalar(), channel_sum) * 100).alias("top_channel_pct"))
+        F.col("_p.providers").alias("providers"), F.col("_p.refill_pct").alias("refill_pct"),
+        F.col("_p.high_power_pct").alias("high_power_pct"), F.col("_t.channel").alias("top_channel"),
+        r2(F.try_divide(F.col("_t.total"), F.col("_cs")) * 100).alias("top_channel_pct"))
 
 
 KEY_FINDINGS_SQL = f"""
@@ -411,8 +412,9 @@ def domain_insights(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.count_distinct("parent_territory_name__v").alias("parents"),
                          F.count_distinct("territory_field_force__c").alias("field_forces"))
     cols = ["enrollment_rows", "enrollment_territories", "enrollment_channels", "enrollment_total"]
-    return prov.select("*", *[enr.select(c).scalar().alias(c) for c in cols],
-                       *[hier.select(c).scalar().alias(c) for c in ("hierarchy_rows", "parents", "field_forces")])
+    one = prov.withColumns({"_e": enr.select(F.struct("*")).scalar(), "_h": hier.select(F.struct("*")).scalar()})
+    return one.select(*prov.columns, *[F.col(f"_e.{c}").alias(c) for c in cols],
+                      *[F.col(f"_h.{c}").alias(c) for c in ("hierarchy_rows", "parents", "field_forces")])
 
 
 DOMAIN_INSIGHTS_SQL = f"""
