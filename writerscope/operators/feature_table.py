@@ -27,7 +27,7 @@ from writerscope.functions.labels import lookup
 from writerscope.functions.numeric import r2, r4
 from writerscope.operators import composites, territory
 from writerscope.operators.providers import FLAG_COLUMNS, PROVIDER_MEASURES, distinct_providers
-from writerscope.operators.ranking import with_percentile_rank, with_positions
+from writerscope.operators.ranking import with_percentile_ranks, with_positions
 from writerscope.session import cut_lineage
 
 KEY = territory.KEY
@@ -109,15 +109,14 @@ def attach_small(big: DataFrame, small: DataFrame, key: str, how: str = "left",
     return big.join(small, key, how)
 
 
-def _with_hco_profile(df: DataFrame, kpis: DataFrame) -> DataFrame:
+def hco_block(kpis: DataFrame) -> DataFrame:
+    """Unrounded territory enrollment total, mean and volatility."""
     v = F.col("kpi_value__c")
     from writerscope.operators.enrollments import kpi_rows
-    block = (kpi_rows(kpis).where(F.col("territory_name__c").isNotNull())
-             .groupBy(F.col("territory_name__c").alias(KEY))
-             .agg(F.sum(v).alias("hco_total_enrollments"), F.avg(v).alias("hco_avg_monthly_enrollments"),
-                  F.stddev_samp(v).alias("hco_enrollment_volatility")))
-    joined = df.join(block, KEY, "left")
-    return with_percentile_rank(joined, "hco_total_enrollments", "hco_rare_disease_score")
+    return (kpi_rows(kpis).where(F.col("territory_name__c").isNotNull())
+            .groupBy(F.col("territory_name__c").alias(KEY))
+            .agg(F.sum(v).alias("hco_total_enrollments"), F.avg(v).alias("hco_avg_monthly_enrollments"),
+                 F.stddev_samp(v).alias("hco_enrollment_volatility")))
 
 
 def _with_specialty(df: DataFrame, hcp: DataFrame) -> DataFrame:
@@ -221,15 +220,28 @@ def build_feature_table(catalog, channels: list | None = None, approximate: bool
     base = one_hot(base, "_spec_upper", "specialty_", specialties).drop("_spec_upper")
     terr = territory_frame(catalog, channels)
     if terr is not None:
+        if "monthly_kpis" in catalog:
+            terr = terr.join(hco_block(catalog["monthly_kpis"]), KEY, "full")
         base = attach_small(base, cut_lineage(terr), KEY)
-    table = cut_lineage(composites.with_power_score(base))
-    if "monthly_kpis" in catalog:
-        table = _with_hco_profile(table, catalog["monthly_kpis"])
+    # Every percentile the scores need comes from one shared ranking pass.
+    influence = "monthly_meetings" in catalog and "writers_prescribers" in catalog
+    if influence:
+        base = composites.influence_inputs(base, catalog["monthly_meetings"], catalog["writers_prescribers"])
+    else:
+        base = base.withColumns({"_trx": composites.z("target_trx"), "_calls": composites.z("total_calls")})
+    ranks = {"_pct_trx": "_trx", "_pct_calls": "_calls"}
+    if influence:
+        ranks.update({k: v for k, v in composites.INFLUENCE_RANKS.items() if k not in ("_p_trx", "_p_calls")})
+    if "hco_total_enrollments" in base.columns:
+        ranks["hco_rare_disease_score"] = "hco_total_enrollments"
+    table = with_percentile_ranks(cut_lineage(base), ranks)
+    table = composites.with_power_score(table, ranked=True)
     if "writers_prescribers" in catalog:
         table = composites.with_adherence_score(table, catalog["writers_prescribers"])
-    if "monthly_meetings" in catalog and "writers_prescribers" in catalog:
-        table = composites.with_influence_score(table, catalog["monthly_meetings"], catalog["writers_prescribers"])
-    table = cut_lineage(table)
+    if influence:
+        table = table.withColumns({"_p_trx": F.col("_pct_trx"), "_p_calls": F.col("_pct_calls")})
+        table = composites.with_influence_score(table, ranked=True)
+    table = cut_lineage(table.drop("_pct_trx", "_pct_calls", "_trx", "_calls"))
     if {"patient_adherence_score_normalized", "hcp_influence_score_normalized"} <= set(table.columns):
         index = composites.territory_performance_index(table.select(
             KEY, "hcp_power_score_normalized", "patient_adherence_score_normalized",
@@ -237,7 +249,7 @@ def build_feature_table(catalog, channels: list | None = None, approximate: bool
         table = table.join(index, KEY, "left")
     table = _with_specialty(table, hcp)
     table = _with_quartiles(_with_derived(table))
-    table = cut_lineage(table)
+    table = cut_lineage(table.select(*block_order(table.columns)))
     if fills is None:
         if not approximate:
             approximate = table.count() > EXACT_MEDIAN_LIMIT
@@ -245,6 +257,31 @@ def build_feature_table(catalog, channels: list | None = None, approximate: bool
     return impute(table, fills), channels, fills
 
 
+#: Columns of the provider-level blocks, in table order after the
+#: territory blocks (the correlation filter keeps the earlier of a pair).
+LATE_BLOCKS = (
+    ("trx_volume_score", "calls_engagement_score", "responsiveness_score", "specialty_alignment_score",
+     "refill_score", "loyalty_score", "engagement_score", "behavioral_indicator_score",
+     "hcp_power_score_calculated", "hcp_power_score_normalized", "hcp_power_tier"),
+    ("hco_total_enrollments", "hco_avg_monthly_enrollments", "hco_enrollment_volatility", "hco_rare_disease_score"),
+    composites.ADHERENCE_COLUMNS,
+    composites.INFLUENCE_COLUMNS,
+    ("territory_avg_power_score", "territory_avg_adherence_score", "territory_avg_influence_score",
+     "territory_performance_index", "territory_performance_rank", "territory_performance_percentile"),
+    ("territory_dominant_specialty", "specialty_tier"),
+    ("calls_per_year", "trx_share_pct", "power_score_positive", "behavioral_score", "discontinuation_risk",
+     "high_responsiveness", "enrollment_per_call", "enrollment_trend_6m_vs_12m", "power_score_quartile"),
+)
+
+
+def block_order(columns) -> list:
+    """Provider and territory columns first (as built), then the
+    provider-level blocks in their fixed order."""
+    late = [c for block in LATE_BLOCKS for c in block]
+    present = set(columns)
+    return [c for c in columns if c not in set(late)] + [c for c in late if c in present]
+
+
 def feature_columns(table: DataFrame) -> list:
     """Numeric model features in table order (booleans and keys excluded)."""
     return [f.name for f in table.schema.fields
