@@ -124,3 +124,11 @@ def test_attach_segment_fetches_or_fails(spark):
     assert got == {"H1": "Writer", "H2": None}
     with pytest.raises(ValueError):
         attach_segment(feats, hcp.drop("hcp_segment"))
+
+
+def test_tune_model_marks_the_best_setting(spark, data_dir):
+    grid = {"numTrees": [5, 10], "maxDepth": [3, 4], "minInstancesPerNode": [1]}
+    out = jobs.tune_model(spark, data_dir, settings=3, folds=2, grid=grid).collect()
+    assert len(out) == 3 and sum(r.best for r in out) == 1
+    best = [r for r in out if r.best][0]
+    assert best.cv_f1 == max(r.cv_f1 for r in out) and best.holdout_f1 is not None

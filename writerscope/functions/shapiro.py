@@ -10,6 +10,8 @@ from statistics import NormalDist
 
 import numpy as np
 
+from writerscope.functions.shipping import ship_with_tasks
+
 _NORMAL = NormalDist()
 
 #: Polynomial coefficients of AS R94 (constant term first).
@@ -74,3 +76,6 @@ def shapiro_wilk(values) -> tuple:
     if y == -math.inf:
         return w, 1.0
     return w, 1.0 - _NORMAL.cdf((y - mu) / sigma)
+
+
+ship_with_tasks(__name__)

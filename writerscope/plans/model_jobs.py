@@ -144,6 +144,7 @@ def tune_model(spark: SparkSession, data_dir: str, settings: int = 10, folds: in
     the winner is refitted on all training rows and scored on the holdout."""
     split = split_examples(spark, data_dir)
     train = modeling.assign_folds(split.where(~F.col("is_test")).drop("is_test"), folds)
+    train = train.withColumn("fold", F.col("fold") - 1)  # MLlib numbers folds from 0
     train = modeling.with_balanced_weights(train)
     spec = Preset("tuned_forest", "forest", {}, "balanced")
     model_stage = modeling.estimator(spec)
