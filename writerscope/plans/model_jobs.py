@@ -161,7 +161,7 @@ def tune_model(spark: SparkSession, data_dir: str, settings: int = 10, folds: in
     evaluator = MulticlassClassificationEvaluator(metricName="fMeasureByLabel", metricLabel=1.0,
                                                   labelCol="label", predictionCol="prediction")
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=maps or builder.build(), evaluator=evaluator,
-                        foldCol="fold", parallelism=4, seed=modeling.SEED)
+                        foldCol="fold", numFolds=folds, parallelism=4, seed=modeling.SEED)
     fitted_cv = cv.fit(train)
     scores = list(fitted_cv.avgMetrics)
     best = max(range(len(scores)), key=lambda i: scores[i])
