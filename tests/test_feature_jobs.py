@@ -23,6 +23,7 @@ CASES = [
     ("adherence_score", jobs.ADHERENCE_SCORE_SQL, ["hcp_id"]),
     ("influence_score", jobs.INFLUENCE_SCORE_SQL, ["hcp_id"]),
     ("derived_features", jobs.DERIVED_FEATURES_SQL, ["hcp_id"]),
+    ("territory_performance_index", jobs.TERRITORY_PERFORMANCE_INDEX_SQL, ["territory_name"]),
 ]
 
 

@@ -395,3 +395,23 @@ def territory_performance_index(spark: SparkSession, data_dir: str) -> DataFrame
               .join(composites.influence_score(providers, meetings, writers)
                     .select("hcp_id", "hcp_influence_score_normalized"), "hcp_id"))
     return composites.territory_performance_index(scores)
+
+
+TERRITORY_PERFORMANCE_INDEX_SQL = f"""
+WITH {_P},
+pw AS ({HCP_POWER_SCORE_SQL}), ad AS ({ADHERENCE_SCORE_SQL}), inf AS ({INFLUENCE_SCORE_SQL}),
+t AS (SELECT p.territory_name, avg(pw.hcp_power_score_normalized) AS territory_avg_power_score,
+             avg(ad.patient_adherence_score_normalized) AS territory_avg_adherence_score,
+             avg(inf.hcp_influence_score_normalized) AS territory_avg_influence_score
+      FROM p JOIN pw USING (hcp_id) JOIN ad USING (hcp_id) JOIN inf USING (hcp_id)
+      WHERE p.territory_name IS NOT NULL GROUP BY 1),
+i AS (SELECT *, territory_avg_power_score * 0.35 + territory_avg_adherence_score * 0.35
+                + territory_avg_influence_score * 0.30 AS territory_performance_index FROM t),
+r AS (SELECT *, round(territory_performance_index, 12) AS k FROM i)
+SELECT territory_name, territory_avg_power_score, territory_avg_adherence_score, territory_avg_influence_score,
+       territory_performance_index,
+       (rank() OVER (ORDER BY k DESC) - 1) + (count(*) OVER (PARTITION BY k) + 1) / 2.0 AS territory_performance_rank,
+       ((rank() OVER (ORDER BY k) - 1) + (count(*) OVER (PARTITION BY k) + 1) / 2.0) / count(*) OVER ()
+         AS territory_performance_percentile
+FROM r
+"""
