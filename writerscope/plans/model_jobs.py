@@ -16,6 +16,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from writerscope import __version__
 from writerscope.functions.numeric import r4
 from writerscope.operators import evaluation, modeling, resampling, selection
 from writerscope.operators.modeling import PRESETS, Preset
@@ -48,7 +49,8 @@ def fitted_entry(spark: SparkSession, data_dir: str, spec: Preset, split: DataFr
                  features: Sequence[str] = MEASURES):
     """The model of ``spec`` fitted on the split's training rows (stored),
     with its model-store entry."""
-    key = f"measures|{spec.name}|{spec.params}|{spec.weighting}|{spec.positive_weight}|{fingerprint(split)}"
+    key = (f"measures|{__version__}|{spec.name}|{spec.params}|{spec.weighting}|{spec.positive_weight}|"
+           f"{fingerprint(split)}")
     train = split.where(~F.col("is_test"))
     return store.fit_or_load(spark, key, "measures", data_dir,
                              lambda: modeling.fit_classifier(train, features, spec),
