@@ -139,9 +139,10 @@ def value_rank_tables(df: DataFrame, columns: Sequence[str], buckets: int | None
     starts = ranked.groupBy("measure").agg(F.min("before_ties").alias("_start"))
     out = ranked.join(F.broadcast(per), "measure").join(F.broadcast(starts), "measure")
     below = F.col("before_ties") - F.col("_start")
+    # Kept: one row per (measure, value), joined back once per measure.
     return out.select("measure", "value", below.alias("below"), "ties", "n").withColumns({
         "avg_rank": F.col("below") + (F.col("ties") + 1) / 2.0}).withColumn(
-        "pct_rank", F.col("avg_rank") / F.col("n"))
+        "pct_rank", F.col("avg_rank") / F.col("n")).persist()
 
 
 def with_percentile_ranks(df: DataFrame, columns: dict, buckets: int | None = None) -> DataFrame:
