@@ -11,8 +11,10 @@ from __future__ import annotations
 import random
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,19 +152,18 @@ def tune_model(spark: SparkSession, data_dir: str, settings: int = 10, folds: in
     train = modeling.with_balanced_weights(train)
     spec = Preset("tuned_forest", "forest", {}, "balanced")
     model_stage = modeling.estimator(spec)
-    pipeline = modeling.Pipeline(stages=[
-        modeling.SQLTransformer(statement=modeling.fill_and_scale_statement(MEASURES, None)),
-        modeling.VectorAssembler(inputCols=modeling.model_input_names(MEASURES), outputCol="features"),
+    pipeline = Pipeline(stages=[
+        SQLTransformer(statement=modeling.fill_and_scale_statement(MEASURES, None)),
+        VectorAssembler(inputCols=modeling.model_input_names(MEASURES), outputCol="features"),
         model_stage])
     combos = [dict(zip(grid, values)) for values in _product(list(grid.values()))]
     chosen = random.Random(modeling.SEED).sample(combos, min(settings, len(combos)))
-    builder = ParamGridBuilder()
     maps = []
     for combo in chosen:
         maps.append({getattr(model_stage, k): v for k, v in combo.items()})
     evaluator = MulticlassClassificationEvaluator(metricName="fMeasureByLabel", metricLabel=1.0,
                                                   labelCol="label", predictionCol="prediction")
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=maps or builder.build(), evaluator=evaluator,
+    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=maps, evaluator=evaluator,
                         foldCol="fold", numFolds=folds, parallelism=4, seed=modeling.SEED)
     fitted_cv = cv.fit(train)
     scores = list(fitted_cv.avgMetrics)
