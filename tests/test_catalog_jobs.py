@@ -2,8 +2,6 @@
 
 import os
 
-import pytest
-from pyspark.sql import functions as F
 
 from writerscope.plans import catalog_jobs as jobs
 

@@ -1,7 +1,6 @@
 """Distributed running totals and ranks, forced onto many ranges."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from writerscope.operators import ranking
 from writerscope.plans import provider_jobs as jobs

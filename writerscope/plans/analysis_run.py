@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from writerscope.operators import activity, enrollments, provider_stats, significance
 from writerscope.session import output_root
