@@ -39,3 +39,30 @@ def test_percentile_rank_example(spark):
     df = spark.createDataFrame([(f"H{i}", float(v)) for i, v in enumerate(values)], "hcp_id string, power_score double")
     table = {r.power_score: r.pct_rank for r in ranking.value_rank_table(df, "power_score").collect()}
     assert [table[float(v)] for v in values] == pytest.approx([.1, .2, .35, .35, .5, .65, .65, .8, .9, 1])
+
+
+@pytest.mark.parametrize("job_name", ["percentile_rank", "rank_quartiles", "kruskal_wallis"])
+def test_results_do_not_depend_on_shuffle_partitions(spark, data_dir, job_name, monkeypatch):
+    monkeypatch.setattr(ranking, "SINGLE_RANGE_ROWS", 0)
+    job = getattr(jobs, job_name)
+    results = []
+    for parts in ("1", "16"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        try:
+            results.append(sorted(map(tuple, job(spark, data_dir).collect()), key=str))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
+
+
+def test_split_and_curve_do_not_depend_on_shuffle_partitions(spark, data_dir):
+    from writerscope.plans import model_jobs, score_jobs
+    outs = []
+    for parts in ("1", "16"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        try:
+            outs.append((sorted(map(tuple, model_jobs.stratified_split(spark, data_dir).collect())),
+                         sorted(map(tuple, score_jobs.roc_curve(spark, data_dir).collect()), key=str)))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert outs[0] == outs[1]
