@@ -217,6 +217,23 @@ def fit_classifier(train: DataFrame, features: Sequence[str], spec: Preset, labe
     return Pipeline(stages=stages).fit(data)
 
 
+def fit_all(train: DataFrame, features: Sequence[str], specs: Sequence[Preset], label: str = "label",
+            parallelism: int = 4) -> dict:
+    """Fit several presets at once from separate threads (MLlib boosting
+    runs many small jobs per round, so concurrent fits overlap their
+    scheduling latency).  Returns name -> model or the exception raised."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def fit(spec):
+        try:
+            return spec.name, fit_classifier(train, features, spec, label)
+        except Exception as exc:  # reported per preset by the caller
+            return spec.name, exc
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(specs)))) as pool:
+        return dict(pool.map(fit, specs))
+
+
 def positive_probability(predictions: DataFrame) -> F.Column:
     return vector_to_array(F.col("probability"))[1]
 

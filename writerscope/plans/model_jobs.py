@@ -51,8 +51,7 @@ def fitted_entry(spark: SparkSession, data_dir: str, spec: Preset, split: DataFr
                  features: Sequence[str] = MEASURES):
     """The model of ``spec`` fitted on the split's training rows (stored),
     with its model-store entry."""
-    key = (f"measures|{__version__}|{spec.name}|{spec.params}|{spec.weighting}|{spec.positive_weight}|"
-           f"{fingerprint(split)}")
+    key = _model_key(spec, split)
     train = split.where(~F.col("is_test"))
     return store.fit_or_load(spark, key, "measures", data_dir,
                              lambda: modeling.fit_classifier(train, features, spec),
@@ -70,13 +69,33 @@ def _metric_row(spark, data_dir, spec, split):
     return modeling.holdout_metrics(preds).collect()[0]
 
 
+def _model_key(spec: Preset, split: DataFrame) -> str:
+    return (f"measures|{__version__}|{spec.name}|{spec.params}|{spec.weighting}|{spec.positive_weight}|"
+            f"{fingerprint(split)}")
+
+
 def compare_models(spark: SparkSession, data_dir: str, presets: Sequence[Preset] = PRESETS) -> DataFrame:
     """Fit every preset on one split and report holdout metrics; the best
-    F1 (earliest on ties) is marked.  A failing model gets an error row."""
+    F1 (earliest on ties) is marked.  A failing model gets an error row.
+
+    Presets without a stored fit are fitted concurrently, then stored one
+    after another."""
     split = split_examples(spark, data_dir)
+    keys = {spec.name: _model_key(spec, split) for spec in presets}
+    missing = [spec for spec in presets if store.latest(spark, key=keys[spec.name]) is None]
+    if missing:
+        new = modeling.fit_all(split.where(~F.col("is_test")), MEASURES, missing)
+        for spec in missing:
+            if not isinstance(new[spec.name], Exception):
+                store.register(spark, new[spec.name], keys[spec.name], "measures", data_dir, store.new_run_id(),
+                               {"features": MEASURES, "preset": spec.name})
+    else:
+        new = {}
     rows = []
     for spec in presets:
         try:
+            if isinstance(new.get(spec.name), Exception):
+                raise new[spec.name]
             m = _metric_row(spark, data_dir, spec, split)
             rows.append([spec.name, m.accuracy, m.precision, m.recall, m.f1, m.roc_auc, False, None])
         except Exception as exc:  # a failed fit is reported, the comparison goes on
