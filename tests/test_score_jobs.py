@@ -57,3 +57,13 @@ def test_ranking_metrics_example(spark):
     assert got.pr_auc == pytest.approx(0.8333333333)
     curve = evaluation.roc_curve(df).orderBy(F.col("threshold").desc_nulls_first()).collect()
     assert [(r.fpr, r.tpr) for r in curve] == [(0, 0), (0, 0.5), (0.5, 0.5), (0.5, 1.0), (1.0, 1.0)]
+
+
+@pytest.mark.parametrize("parts", ["1", "3", "16"])
+def test_probability_means_do_not_depend_on_partitioning(spark, data_dir, same_rows, parts):
+    spark.conf.set("spark.sql.shuffle.partitions", parts)
+    try:
+        same_rows(jobs.top_scored_territories(spark, data_dir), jobs.TOP_SCORED_TERRITORIES_SQL, ["rank"])
+        same_rows(jobs.score_summary(spark, data_dir), jobs.SCORE_SUMMARY_SQL, ["dimension", "value"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")

@@ -27,6 +27,20 @@ def r4(col: Column | str) -> Column:
     return round_half_even(col, 4)
 
 
+def fixed_point_mean(col: Column | str, places: int) -> Column:
+    """Mean of values carrying at most ``places`` decimals (as scaled
+    integers), rounded half to even to ``places``.
+
+    The sum is taken over exact integers, so the result does not depend on
+    the order in which partitions are added up, and a mean exactly halfway
+    between two steps rounds to the even one.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    scale = float(10 ** places)
+    scaled_sum = F.sum(F.rint(c * F.lit(scale)).cast("long"))
+    return F.rint(scaled_sum / F.count(c)) / F.lit(scale)
+
+
 def zero_if_null(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(c, F.lit(0))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from writerscope.functions.labels import prediction_label, risk_tier, three_level_tier, writer_label
-from writerscope.functions.numeric import r2, r4, round_half_even
+from writerscope.functions.numeric import fixed_point_mean, r2, r4, round_half_even
 from writerscope.operators.providers import distinct_providers
 
 DETAIL_COLUMNS = ("hcp_segment", "territory_name", "region_name", "power_score")
@@ -52,7 +52,7 @@ def score_summary(snapshot: DataFrame) -> DataFrame:
     probability statistics repeated on every row."""
     p = F.col("probability")
     stats = snapshot.select(F.struct(
-        F.count(F.lit(1)).alias("total"), r4(F.avg(p)).alias("mean_p"), r4(F.median(p)).alias("median_p"),
+        F.count(F.lit(1)).alias("total"), fixed_point_mean(p, 4).alias("mean_p"), r4(F.median(p)).alias("median_p"),
         r4(F.stddev_samp(p)).alias("std_p"), r4(F.min(p)).alias("min_p"), r4(F.max(p)).alias("max_p"))).scalar()
     labelled = snapshot.select(F.when(p > 0.5, "1").otherwise("0").alias("_pred"), risk_tier(p).alias("_tier"))
     counts = labelled.select(F.inline(F.array(
@@ -99,11 +99,12 @@ def top_scored_territories(snapshot: DataFrame, hcp: DataFrame, k: int = 10) ->
     from pyspark.sql import Window
     rows = snapshot.join(distinct_providers(hcp).select("hcp_id", "territory_name"), "hcp_id")
     per = (rows.where(F.col("territory_name").isNotNull()).groupBy("territory_name")
-           .agg(F.count(F.lit(1)).alias("providers"), F.avg("probability").alias("_mean")))
+           .agg(F.count(F.lit(1)).alias("providers"), F.avg("probability").alias("_mean"),
+                fixed_point_mean("probability", 4).alias("mean_probability")))
     order = [F.col("_mean").desc(), F.col("territory_name").asc()]
     top = per.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "territory_name", "providers",
-                      r4("_mean").alias("mean_probability"))
+                      "mean_probability")
 
 
 def contains_text(col: F.Column, text: str) -> F.Column:
@@ -195,10 +196,11 @@ def run_summary(history: DataFrame) -> DataFrame:
     per_provider = history.dropDuplicates(["run_id", "hcp_id"])
     runs = per_provider.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("providers"), F.avg("probability").alias("_mean"),
+        fixed_point_mean("probability", 4).alias("mean_probability"),
         F.avg(F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0)).alias("_share"))
     # One row per run: a small aggregate, ordered in a single window.
     prev = F.lag("_mean").over(Window.orderBy("run_id"))
-    return runs.select("run_id", "providers", r4("_mean").alias("mean_probability"),
+    return runs.select("run_id", "providers", "mean_probability",
                        r4("_share").alias("share_enroll"), r4(F.col("_mean") - prev).alias("mean_change"))
 
 

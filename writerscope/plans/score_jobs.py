@@ -53,7 +53,7 @@ g(dimension, value) AS (VALUES ('prediction', '0'), ('prediction', '1'), ('risk_
                                ('risk_tier', 'High'), ('risk_tier', 'Medium'), ('risk_tier', 'Low')),
 c AS (SELECT 'prediction' AS dimension, pred AS value, count(*) AS n FROM l GROUP BY 2
       UNION ALL SELECT 'risk_tier', tier, count(*) FROM l GROUP BY 2),
-st AS (SELECT count(*) AS total, round_even(avg(probability) * 10000, 0) / 10000 AS mean_p,
+st AS (SELECT count(*) AS total, round_even(sum(round(probability * 10000))::DOUBLE / count(probability), 0) / 10000 AS mean_p,
               round_even(median(probability) * 10000, 0) / 10000 AS median_p,
               round_even(stddev_samp(probability) * 10000, 0) / 10000 AS std_p,
               round_even(min(probability) * 10000, 0) / 10000 AS min_p,
@@ -108,11 +108,12 @@ def top_scored_territories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_SCORED_TERRITORIES_SQL = f"""
-WITH {_S}, {_P}, t AS (SELECT p.territory_name, count(*) AS providers, avg(s.probability) AS m
+WITH {_S}, {_P}, t AS (SELECT p.territory_name, count(*) AS providers, avg(s.probability) AS m,
+                            round_even(sum(round(s.probability * 10000))::DOUBLE / count(s.probability), 0) / 10000 AS mp
                      FROM s JOIN p ON s.hcp_id = p.hcp_id WHERE p.territory_name IS NOT NULL GROUP BY 1
                      ORDER BY m DESC, territory_name LIMIT 10)
 SELECT CAST(row_number() OVER (ORDER BY m DESC, territory_name) AS INT) AS rank, territory_name, providers,
-       round_even(m * 10000, 0) / 10000 AS mean_probability FROM t
+       mp AS mean_probability FROM t
 """
 
 
@@ -278,8 +279,9 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 RUN_SUMMARY_SQL = """
 WITH d AS (SELECT DISTINCT ON (run_id, hcp_id) run_id, hcp_id, probability FROM score_history),
 r AS (SELECT run_id, count(*) AS providers, avg(probability) AS m,
+             round_even(sum(round(probability * 10000))::DOUBLE / count(probability), 0) / 10000 AS mp,
              avg(CASE WHEN probability > 0.5 THEN 1.0 ELSE 0.0 END) AS s FROM d GROUP BY 1)
-SELECT run_id, providers, round_even(m * 10000, 0) / 10000 AS mean_probability,
+SELECT run_id, providers, mp AS mean_probability,
        round_even(s * 10000, 0) / 10000 AS share_enroll,
        round_even((m - lag(m) OVER (ORDER BY run_id)) * 10000, 0) / 10000 AS mean_change FROM r
 """
