@@ -116,7 +116,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
             df.schema  # resolve now so a missing path fails here
             return _conform(name, df)
         except AnalysisException as exc:
-            errors.append(f"{path}: {exc.getErrorClass() or exc}")
+            errors.append(f"{path}: {exc.getCondition() or exc}")
     raise TableMissing(f"{name}: " + "; ".join(errors))
 
 
