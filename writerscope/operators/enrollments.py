@@ -2,7 +2,7 @@
 
 An enrollment row is a KPI row named ``Enrollments``; its value is a count
 and ``kpi_value_for__c`` names the pharmacy channel.  Duplicated extract
-rows are counted as they are, like the source analyses do.
+rows are counted as they are: each extract row is one reported figure.
 """
 
 from __future__ import annotations

@@ -155,7 +155,7 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = 5, spec: Preset
     return df.select("*", r4(F.lit(mean)).alias("mean_f1"), r4(F.lit(std)).alias("std_f1"))
 
 
-#: The forest search space: each list of the source grid cut to its first
+#: The forest search space: each list of the full tuning grid cut to its first
 #: three values (number of trees, depth, minimum leaf size).
 FOREST_GRID = {"numTrees": [100, 200, 300], "maxDepth": [5, 10, 15], "minInstancesPerNode": [1, 2, 4]}
 
