@@ -64,3 +64,15 @@ def test_run_analysis_saves_every_supported_table(spark, data_dir, scratch):
     assert set(out) == {a[0] for a in ANALYSES}
     assert all(r.status == "saved" and r.rows is not None for r in out.values())
     assert out["yoy_growth"].rows > 1
+
+
+def test_run_analysis_skips_analyses_without_their_table(spark, data_dir, scratch):
+    import shutil
+    from writerscope.plans.analysis_run import run_analysis
+    only = os.path.join(scratch, "providers_only")
+    os.makedirs(only, exist_ok=True)
+    shutil.copy(os.path.join(data_dir, "hcp_universe.parquet"), os.path.join(only, "hcp_universe.parquet"))
+    out = {r.analysis: r for r in run_analysis(spark, only, os.path.join(scratch, "analysis_only")).collect()}
+    assert out["segment_distribution"].status == "saved"
+    assert out["enrollment_stats"].status == "skipped" and "monthly_kpis" in out["enrollment_stats"].note
+    assert out["call_volume"].status == "skipped"
