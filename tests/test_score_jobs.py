@@ -24,6 +24,7 @@ CASES = [
     ("ranking_metrics", jobs.RANKING_METRICS_SQL, None),
     ("run_summary", jobs.RUN_SUMMARY_SQL, ["run_id"]),
     ("tier_migration", jobs.TIER_MIGRATION_SQL, ["from_tier", "to_tier"]),
+    ("territory_score_trend", jobs.TERRITORY_SCORE_TREND_SQL, ["territory_name", "run_id"]),
 ]
 
 

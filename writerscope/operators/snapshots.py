@@ -218,3 +218,17 @@ def tier_migration(history: DataFrame) -> DataFrame:
         F.coalesce("from_tier", F.lit("absent")).alias("from_tier"),
         F.coalesce("to_tier", F.lit("absent")).alias("to_tier"))
     return moves.groupBy("from_tier", "to_tier").agg(F.count(F.lit(1)).alias("providers"))
+
+
+def territory_score_trend(history: DataFrame, hcp: DataFrame) -> DataFrame:
+    """Per territory and score run: providers scored and their mean
+    probability (exact, 4 places), with the change from the territory's
+    previous run."""
+    from pyspark.sql import Window
+    runs = history.dropDuplicates(["run_id", "hcp_id"]).join(
+        distinct_providers(hcp).select("hcp_id", "territory_name"), "hcp_id")
+    per = (runs.where(F.col("territory_name").isNotNull()).groupBy("territory_name", "run_id")
+           .agg(F.count(F.lit(1)).alias("providers"), fixed_point_mean("probability", 4).alias("mean_probability")))
+    # Rows per territory are its runs: a small window.
+    prev = F.lag("mean_probability").over(Window.partitionBy("territory_name").orderBy("run_id"))
+    return per.withColumn("change", r4(F.col("mean_probability") - prev))

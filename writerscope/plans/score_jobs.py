@@ -300,3 +300,21 @@ n AS (SELECT DISTINCT ON (hcp_id) hcp_id, {_TIER} AS t FROM score_history WHERE
 SELECT coalesce(o.t, 'absent') AS from_tier, coalesce(n.t, 'absent') AS to_tier, count(*) AS providers
 FROM o FULL OUTER JOIN n ON o.hcp_id = n.hcp_id GROUP BY 1, 2
 """
+
+
+def territory_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean probability per territory in every score run, with the change
+    from the previous run."""
+    return snapshots.territory_score_trend(read_table(spark, data_dir, "score_history"), _hcp(spark, data_dir))
+
+
+TERRITORY_SCORE_TREND_SQL = f"""
+WITH {_P}, d AS (SELECT DISTINCT ON (run_id, hcp_id) run_id, hcp_id, probability FROM score_history),
+t AS (SELECT p.territory_name, d.run_id, count(*) AS providers,
+             round_even(sum(round(d.probability * 10000))::DOUBLE / count(d.probability), 0) / 10000 AS mean_probability
+      FROM d JOIN p ON d.hcp_id = p.hcp_id WHERE p.territory_name IS NOT NULL GROUP BY 1, 2)
+SELECT territory_name, run_id, providers, mean_probability,
+       round_even((mean_probability - lag(mean_probability) OVER (PARTITION BY territory_name ORDER BY run_id)) * 10000, 0)
+         / 10000 AS change
+FROM t
+"""
