@@ -76,3 +76,31 @@ def test_run_analysis_skips_analyses_without_their_table(spark, data_dir, scratc
     assert out["segment_distribution"].status == "saved"
     assert out["enrollment_stats"].status == "skipped" and "monthly_kpis" in out["enrollment_stats"].note
     assert out["call_volume"].status == "skipped"
+
+
+def test_read_records_trims_skips_blanks_and_coerces(spark, scratch):
+    from writerscope.sources.records import read_records
+    folder = os.path.join(scratch, "upload")
+    os.makedirs(folder, exist_ok=True)
+    # Made-up upload rows: spaces, a blank line, empty cells, a text column.
+    with open(os.path.join(folder, "records.csv"), "w") as fh:
+        fh.write("territory_id,segment,power_score,call_count\n")
+        fh.write(" T1 , Writer , 12.5 , 3\n")
+        fh.write("\n")
+        fh.write("T2,,  ,7\n")
+        fh.write("T3,Potential Writer,-1.25,\n")
+    df = read_records(spark, folder)
+    types = dict(df.dtypes)
+    assert types["power_score"] == "double" and types["call_count"] == "double"
+    assert types["territory_id"] == "string" and types["segment"] == "string"
+    rows = {r.territory_id: r for r in df.collect()}
+    assert set(rows) == {"T1", "T2", "T3"}
+    assert rows["T1"].segment == "Writer" and rows["T1"].power_score == 12.5 and rows["T1"].call_count == 3.0
+    assert rows["T2"].segment is None and rows["T2"].power_score is None
+    assert rows["T3"].call_count is None
+    jsonl = os.path.join(scratch, "upload_json")
+    os.makedirs(jsonl, exist_ok=True)
+    with open(os.path.join(jsonl, "records.json"), "w") as fh:
+        fh.write('{"power_score": " 4.5 ", "segment": "Writer"}\n{"power_score": 2, "segment": ""}\n')
+    got = sorted((r.power_score, r.segment) for r in read_records(spark, jsonl, "json").collect())
+    assert got == [(2.0, None), (4.5, "Writer")]
