@@ -16,6 +16,8 @@ from writerscope.session import cut_lineage
 #: Sampled documents per range; a text that fills a quarter of a range or more shows up about 50 times.
 SAMPLE_PER_RANGE = 200
 CROWD = 50
+#: Characters that texts are ranged by before their digest decides.
+LEAD_CHARS = 32
 
 
 def exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
@@ -40,9 +42,12 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
 
     normal = texts.select("doc_id", ascii_lower(F.col("text")).alias("text"))
     dealt = normal.join(F.broadcast(crowds), F.xxhash64("text") == F.col("digest"), "left").select(
-        "doc_id", "text", F.coalesce(F.pmod("doc_id", "parts"), F.lit(-1)).alias("part"))
-    equal = Window.partitionBy("text", "part")
-    sorted_texts = dealt.repartitionByRange(ranges, "text", "part")
+        "doc_id", "text", F.substring("text", 1, LEAD_CHARS).alias("lead"), F.xxhash64("text").alias("digest"),
+        F.coalesce(F.pmod("doc_id", "parts"), F.lit(-1)).alias("part"))
+    # The splitters travel through the driver, so they hold the first characters and a digest, not whole texts.
+    place = ["lead", "digest", "part"]
+    equal = Window.partitionBy(*place, "text")
+    sorted_texts = dealt.repartitionByRange(ranges, *place)
     found = cut_lineage(sorted_texts.select(
         "doc_id", "part", best("doc_id").over(equal).alias("keep_id"), F.count(F.lit(1)).over(equal).alias("group_size"),
         F.sha2("text", 256).alias("text_sha256")))
