@@ -1,13 +1,12 @@
 """Remove passages that already occur in an earlier document.
 
 Suffixes that start at anchors are range-partitioned by their leading bytes
-and sorted in each range.  A range never ends between equal leading bytes, so
-all occurrences of a string meet in one range.
+between sampled splitters and sorted in each range.  A range never ends
+between equal leading bytes, so all occurrences of a string meet in one range.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +19,11 @@ from writerscope.llm.suffixes import GRAM_BYTES, MATCH_BYTES, SPAN, PrefixGroups
 from writerscope.llm.texts import keyed_texts, read_table, slices
 
 
+#: Sampled documents per range of suffixes, and suffixes looked at in each.
+TEXTS_PER_RANGE = 20
+LEADS_PER_TEXT = 8
+
+
 def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     """Binary values that hold consecutive items of ``values``, beginning at ``starts``."""
     offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
@@ -36,47 +40,62 @@ def _by_document(docs: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
 
 def _anchor_lists(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The distinct anchor hashes of each document, dealt into buckets of hashes."""
+        """The anchor hashes of each document, dealt into buckets of hashes."""
         for part, texts in slices(batches):
             anchors = find_anchors(texts)[2]
-            ids = part.column("doc_id").to_numpy()[anchors.text]
-            low = (anchors.hash & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-            bucket = ((anchors.hash >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-            order = np.lexsort((low, ids, bucket))
-            bucket, ids, low = bucket[order], ids[order], low[order]
-            new = np.ones(len(low), bool)
-            new[1:] = (low[1:] != low[:-1]) | (ids[1:] != ids[:-1]) | (bucket[1:] != bucket[:-1])
-            bucket, ids, low = bucket[new], ids[new], low[new]
+            bucket = ((anchors.hash >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint16 if buckets < 65536 else int)
+            order = np.argsort(bucket, kind="stable")
+            bucket = bucket[order].astype(np.int32)
+            ids = part.column("doc_id").to_numpy()[anchors.text[order]]
             starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-            yield pa.RecordBatch.from_arrays([pa.array(bucket[starts].astype(np.int32)), _packed(ids, starts),
-                                              _packed(low, starts)], ["bucket", "ids", "hashes"])
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), _packed(ids, starts),
+                                              _packed(anchors.hash[order].astype(np.uint32), starts)],
+                                             ["bucket", "ids", "hashes"])
 
     return run
 
 
 def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document, the anchor hashes that another document has as well."""
-    bucket, ids, hashes = [], [], []
+    ids, hashes = [], []
     for b in batches:
         for k, i, h in zip(b.column("bucket").to_pylist(), b.column("ids").to_pylist(), b.column("hashes").to_pylist()):
             ids.append(np.frombuffer(i, np.int64))
             hashes.append(np.frombuffer(h, np.uint32).astype(np.uint64) | np.uint64(k << 32))
-    if not ids:
+    if not sum(map(len, ids)):
         return
     ids, hashes = np.concatenate(ids), np.concatenate(hashes)
     order = np.argsort(hashes)
-    same = hashes[order[1:]] == hashes[order[:-1]]
-    # Each document has a hash once, so a repeated hash belongs to several documents.
-    several = np.zeros(len(order), bool)
-    several[order[1:]] |= same
-    several[order[:-1]] |= same
+    ids, hashes = ids[order], hashes[order]
+    new = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    several = np.repeat(np.minimum.reduceat(ids, new) != np.maximum.reduceat(ids, new), np.diff(np.append(new, len(ids))))
     yield _by_document(ids[several], hashes[several].astype(np.uint32))
 
 
-SUFFIX_COLUMNS = "lead binary, doc_id long, passage binary, anchor int, places binary"
+def _leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The leading bytes of a few suffixes of each document."""
+    for _, texts in slices(batches):
+        joined, _, anchors = find_anchors(texts)
+        chosen = anchors.at[::max(1, len(anchors.at) // (LEADS_PER_TEXT * len(texts)))].tolist()
+        yield pa.RecordBatch.from_arrays([pa.array([joined[a:a + GRAM_BYTES] for a in chosen], pa.binary())], ["lead"])
+
+
+def _splitters(texts: DataFrame, rows: int, ranges: int) -> np.ndarray:
+    """Leading bytes at which ``ranges`` ranges of suffixes begin, from a sample of fixed size per range."""
+    share = min(1.0, TEXTS_PER_RANGE * ranges / max(rows, 1))
+    leads = np.sort(np.array([bytes(r[0]) for r in texts.sample(share, seed=1).mapInArrow(_leads, "lead binary").collect()],
+                             f"S{GRAM_BYTES}"))
+    return np.unique(leads[len(leads) * np.arange(1, ranges) // ranges]) if len(leads) else leads
+
 
+SUFFIX_COLUMNS = "range int, doc_id long, passage binary, anchor int, places binary"
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _suffixes(splitters: np.ndarray, ranges: int):
+    return lambda batches: _ranged_suffixes(batches, splitters, ranges)
+
+
+def _ranged_suffixes(batches: Iterator[pa.RecordBatch], splitters: np.ndarray, ranges: int) -> Iterator[pa.RecordBatch]:
     """Suffixes at shared anchors, each with the bytes before it that matching strings can reach.
 
     Passages that repeat inside a slice are settled there: a later document's
@@ -90,10 +109,9 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = part.column("found").to_pylist()
         joined, starts, anchors = find_anchors([texts[i] for i in order])
         low = anchors.hash.astype(np.uint32)
-        bounds = np.searchsorted(anchors.text, np.arange(len(texts) + 1))
-        wanted = np.concatenate([np.empty(0, bool), *(
-            np.isin(low[bounds[i]:bounds[i + 1]], np.frombuffer(b"".join(shared[order[i]]), np.uint32))
-            for i in range(len(texts)))])
+        listed = [np.frombuffer(b"".join(shared[i]), np.uint32) for i in order]
+        keys = np.concatenate(listed).astype(np.int64) | np.repeat(np.arange(len(listed)), list(map(len, listed))) << 32
+        wanted = np.isin(anchors.text << 32 | low, keys)
         first_seen: dict = {}
         settled: dict = {}
         rows = []
@@ -109,18 +127,21 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             else:
                 settled.setdefault(text, []).extend((first - start, last - start))
         ids = doc_ids.tolist()
-        leads = [p[a:a + GRAM_BYTES] for _, p, a, _ in rows] + [
-            hashlib.blake2b(str(ids[t]).encode(), digest_size=8).digest() for t in settled]
+        leads = np.array([p[a:a + GRAM_BYTES] for _, p, a, _ in rows], f"S{GRAM_BYTES}")
+        at = np.append(np.searchsorted(splitters, leads, side="right"), [ids[t] % ranges for t in settled])
         yield pa.RecordBatch.from_arrays([
-            pa.array(leads, pa.binary()), pa.array([ids[r[0]] for r in rows] + [ids[t] for t in settled], pa.int64()),
+            pa.array(at.astype(np.int32)), pa.array([ids[r[0]] for r in rows] + [ids[t] for t in settled], pa.int64()),
             pa.array([r[1] for r in rows] + [None] * len(settled), pa.binary()),
             pa.array([r[2] for r in rows] + [0] * len(settled), pa.int32()),
             pa.array([np.array(v, np.int32).tobytes() for v in [*(r[3] for r in rows), *settled.values()]], pa.binary()),
-        ], ["lead", "doc_id", "passage", "anchor", "places"])
+        ], ["range", "doc_id", "passage", "anchor", "places"])
 
 
 def _seen_earlier(doc_ids: np.ndarray, passages: list[bytes], anchor: np.ndarray) -> np.ndarray:
-    """Per passage, bit o is set if its string with the anchor at offset o occurs in a smaller document."""
+    """Per passage, bit o is set if its string with the anchor at offset o occurs in a smaller document.
+
+    Passages come in the order of their documents.
+    """
     size = np.array([len(p) for p in passages])
     data = np.frombuffer(b"".join(passages), np.uint8)
     start = np.cumsum(size) - size
@@ -139,7 +160,7 @@ def _seen_earlier(doc_ids: np.ndarray, passages: list[bytes], anchor: np.ndarray
         if not len(rows):
             continue
         key = after.of(MATCH_BYTES - offset)[rows] << 32 | before.of(offset)[rows]
-        order = np.lexsort((doc_ids[rows], key))
+        order = np.argsort(key, kind="stable")
         new = np.flatnonzero(np.diff(key[order], prepend=-1))
         smallest = np.repeat(doc_ids[rows[order[new]]], np.diff(np.append(new, len(order))))
         found = rows[order[doc_ids[rows[order]] > smallest]]
@@ -176,6 +197,7 @@ def _compare_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         kept.append(b.filter(b.column("passage").is_valid()))
     table = pa.Table.from_batches(kept) if kept else []
     if len(table):
+        table = table.sort_by("doc_id")
         doc_ids = table.column("doc_id").to_numpy()
         mask = _seen_earlier(doc_ids, table.column("passage").to_pylist(),
                              table.column("anchor").to_numpy().astype(np.int64))
@@ -198,7 +220,8 @@ def _cut(text: bytes, found: list[bytes]) -> tuple[bytes, int]:
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, texts in slices(batches):
-        cut = [_cut(t, f or []) for t, f in zip(texts, part.column("found").to_pylist())]
+        cut = [(b"", 1) if copy and len(t) >= MATCH_BYTES else _cut(t, found or []) for t, copy, found in zip(
+            texts, part.column("copy").to_pylist(), part.column("found").to_pylist())]
         yield pa.RecordBatch.from_arrays([
             part.column("doc_id"), pa.array([len(t) for t in texts], pa.int64()),
             pa.array([c[0] for c in cut], pa.binary()), pa.array([c[1] for c in cut], pa.int64())],
@@ -212,16 +235,22 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     ``kept`` (the remaining bytes, which may end inside a character) and
     ``n_spans`` removed.  NULL texts count as empty; texts under 50 bytes stay.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = keyed_texts(docs).select("doc_id", F.col("text").cast("binary").alias("text"))
-    shared = (texts.mapInArrow(_anchor_lists(4 * parts), "bucket int, ids binary, hashes binary").repartition("bucket")
-              .mapInArrow(_shared_anchors, "doc_id long, found binary"))
-    # Both joins below read the same shuffled texts.
-    placed = texts.repartition(parts, "doc_id")
+    splitters = _splitters(texts, docs.count(), ranges)
+    # Every join below reads the same shuffled texts.
+    placed = texts.repartition(ranges, "doc_id")
+    # Later copies of a whole text hold nothing that the first one lacks.
+    originals = placed.groupBy(F.sha2("text", 256)).agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    shared = (placed.join(originals, "doc_id", "left_semi")
+              .mapInArrow(_anchor_lists(ranges), "bucket int, ids binary, hashes binary")
+              .repartitionById(ranges, F.col("bucket")).mapInArrow(_shared_anchors, "doc_id long, found binary"))
     suffixes = (placed.join(shared.groupBy("doc_id").agg(F.collect_list("found").alias("found")), "doc_id")
-                .mapInArrow(_suffixes, SUFFIX_COLUMNS))
-    found = suffixes.repartitionByRange(parts, "lead").mapInArrow(_compare_suffixes, "doc_id long, found binary")
-    return (placed.join(found.groupBy("doc_id").agg(F.collect_list("found").alias("found")), "doc_id", "left")
+                .mapInArrow(_suffixes(splitters, ranges), SUFFIX_COLUMNS))
+    found = suffixes.repartitionById(ranges, F.col("range")).mapInArrow(_compare_suffixes, "doc_id long, found binary")
+    return (placed.join(originals.withColumn("original", F.lit(True)), "doc_id", "left")
+            .join(found.groupBy("doc_id").agg(F.collect_list("found").alias("found")), "doc_id", "left")
+            .select("doc_id", "text", F.col("original").isNull().alias("copy"), "found")
             .mapInArrow(_without_repeats, "doc_id long, n_bytes long, kept binary, n_spans long"))
 
 

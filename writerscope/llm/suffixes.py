@@ -29,16 +29,17 @@ class Anchors(NamedTuple):
     text: np.ndarray
 
 
-def _gram_hashes(data: np.ndarray) -> np.ndarray:
-    words = np.lib.stride_tricks.as_strided(data[:8].view(np.uint64), (len(data) - 7,), (1,))
-    n = len(data) - GRAM_BYTES + 1
-    h = words[:n] * np.uint64(0x9E3779B97F4A7C15)
-    for at, factor in ((8, 0xC2B2AE3D27D4EB4F), (16, 0x165667B19E3779F9)):
-        h ^= h >> np.uint64(32)
-        h += words[at:at + n]
-        h *= np.uint64(factor)
-    h ^= h >> np.uint64(31)
-    return h
+def _words(joined: bytes) -> np.ndarray:
+    """The eight bytes at every place, as one number each."""
+    data = np.frombuffer(joined, np.uint8)
+    return np.lib.stride_tricks.as_strided(data[:8].view(np.uint64), (len(data) - 7,), (1,))
+
+
+def _gram_hashes(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    h = words[at] * np.uint64(0x9E3779B97F4A7C15)
+    for skip, factor in ((8, 0xC2B2AE3D27D4EB4F), (16, 0x165667B19E3779F9)):
+        h = ((h ^ (h >> np.uint64(32))) + words[at + skip]) * np.uint64(factor)
+    return h ^ (h >> np.uint64(31))
 
 
 def find_anchors(texts: list[bytes]) -> tuple[bytes, np.ndarray, Anchors]:
@@ -48,21 +49,36 @@ def find_anchors(texts: list[bytes]) -> tuple[bytes, np.ndarray, Anchors]:
     none = np.empty(0, np.int64)
     if len(joined) < MATCH_BYTES:
         return joined, starts, Anchors(none, none, none, np.empty(0, np.uint64), none)
-    hashes = _gram_hashes(np.frombuffer(joined, np.uint8))
-    least, offset, width = hashes, np.zeros(len(hashes), np.uint8), 1
+    words = _words(joined)
+    # Grams are ranked by a hash of their first eight bytes.
+    rank = (words[:len(joined) - GRAM_BYTES + 1] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
+    least, width = rank, 1
     while width < SPAN:
         step = min(width, SPAN - width)
-        right = least[step:] < least[:-step]
         least = np.minimum(least[:-step], least[step:])
-        offset = np.where(right, offset[step:] + np.uint8(step), offset[:-step])
         width += step
-    whole = np.concatenate([none, *(np.arange(a, b - MATCH_BYTES + 1) for a, b in zip(starts, starts[1:])
-                                    if b - a >= MATCH_BYTES)])
-    at = whole + offset[whole]
-    new = np.flatnonzero(np.diff(at, prepend=-1))
-    at, first = at[new], whole[new]
-    last = whole[np.append(new[1:], len(whole))[:len(new)] - 1]
-    return joined, starts, Anchors(at, first, last, hashes[at], np.searchsorted(starts, at, side="right") - 1)
+
+    windows = np.lib.stride_tricks.sliding_window_view(rank, SPAN)
+    # Strings in a row with the same smallest rank share an anchor; no run crosses the end of a text.
+    ends = np.maximum(starts[1:] - MATCH_BYTES + 1, starts[:-1])
+    first = np.sort(np.concatenate([np.flatnonzero(least[1:] != least[:-1]) + 1, starts[:-1], ends]), kind="stable")
+    first = first[np.diff(first, prepend=-1) > 0]
+    text = np.searchsorted(starts, first, side="right") - 1
+    stop = np.append(first[1:], len(joined))
+    inside = first < np.append(ends, 0)[text]
+    first, stop, text = first[inside], stop[inside], text[inside]
+    at = first + (windows[first] == least[first, None]).argmax(axis=1)
+    found = []
+    while len(first):
+        found.append((at, first, np.minimum(stop - 1, at), text))
+        # A run that outlasts its anchor goes on with the next gram of equal rank.
+        more = at < stop - 1
+        first, stop, text = at[more] + 1, stop[more], text[more]
+        at = first + (windows[first] == least[first, None]).argmax(axis=1)
+    at, first, last, text = (np.concatenate(c) if found else none for c in (zip(*found) if found else [none] * 4))
+    order = np.argsort(first, kind="stable")
+    at = at[order]
+    return joined, starts, Anchors(at, first[order], last[order], _gram_hashes(words, at), text[order])
 
 
 def sort_strings(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
