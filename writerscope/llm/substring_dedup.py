@@ -233,10 +233,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Returns one row per document: ``doc_id``, ``n_bytes`` of the input,
     ``kept`` (the remaining bytes, which may end inside a character) and
-    ``n_spans`` removed.  NULL texts count as empty; texts under 50 bytes stay.
+    ``n_spans`` removed.  NULL texts count as empty; texts under 50 bytes stay;
+    rows without an id are left out.
     """
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = keyed_texts(docs).select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = keyed_texts(docs).where("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("binary").alias("text"))
     splitters = _splitters(texts, docs.count(), ranges)
     # Every join below reads the same shuffled texts.
     placed = texts.repartition(ranges, "doc_id")
