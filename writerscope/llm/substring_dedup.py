@@ -243,7 +243,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     placed = texts.repartition(ranges, "doc_id")
     # Later copies of a whole text hold nothing that the first one lacks.
     originals = placed.groupBy(F.sha2("text", 256)).agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    shared = (placed.join(originals, "doc_id", "left_semi")
+    # (A semi join would be pushed below the shuffle, which then runs twice.)
+    shared = (placed.join(originals, "doc_id")
               .mapInArrow(_anchor_lists(ranges), "bucket int, ids binary, hashes binary")
               .repartitionById(ranges, F.col("bucket")).mapInArrow(_shared_anchors, "doc_id long, found binary"))
     suffixes = (placed.join(shared.groupBy("doc_id").agg(F.collect_list("found").alias("found")), "doc_id")
