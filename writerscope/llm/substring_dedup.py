@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from writerscope.functions.shipping import ship_with_tasks
 from writerscope.llm.suffixes import GRAM_BYTES, MATCH_BYTES, SPAN, PrefixGroups, find_anchors
-from writerscope.llm.texts import keyed_texts, read_table, slices
+from writerscope.llm.texts import keyed_texts, packed, read_table, slices
 
 
 #: Sampled documents per range of suffixes, and suffixes looked at in each.
@@ -24,17 +24,11 @@ TEXTS_PER_RANGE = 20
 LEADS_PER_TEXT = 8
 
 
-def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """Binary values that hold consecutive items of ``values``, beginning at ``starts``."""
-    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-
-
 def _by_document(docs: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(docs, kind="stable")
     docs = docs[order]
     starts = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1))
-    return pa.RecordBatch.from_arrays([pa.array(docs[starts]), _packed(values[order].ravel(), starts * (
+    return pa.RecordBatch.from_arrays([pa.array(docs[starts]), packed(values[order].ravel(), starts * (
         values.size // max(len(values), 1)))], ["doc_id", "found"])
 
 
@@ -48,8 +42,8 @@ def _anchor_lists(buckets: int):
             bucket = bucket[order].astype(np.int32)
             ids = part.column("doc_id").to_numpy()[anchors.text[order]]
             starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-            yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), _packed(ids, starts),
-                                              _packed(anchors.hash[order].astype(np.uint32), starts)],
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), packed(ids, starts),
+                                              packed(anchors.hash[order].astype(np.uint32), starts)],
                                              ["bucket", "ids", "hashes"])
 
     return run
