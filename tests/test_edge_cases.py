@@ -117,3 +117,35 @@ def test_search_is_literal_and_case_insensitive(spark):
                                 "hcp_id string, territory_name string, region_name string")
     assert {r.hcp_id for r in snapshots.search_scores(snap, hcp, "RIDGE").collect()} == {"H1"}
     assert {r.hcp_id for r in snapshots.search_scores(snap, hcp, "a.b").collect()} == {"H2"}
+
+
+def test_current_goals_of_two_data_folders_stay_apart(spark, data_dir, small_dir):
+    from writerscope.plans import feature_jobs
+    large = feature_jobs.refresh_goals(spark, data_dir).count()
+    small = {r.territory_name for r in feature_jobs.refresh_goals(spark, small_dir).collect()}
+    own = {r.territory_name for r in feature_jobs.goal_features(spark, small_dir).collect()}
+    assert small == own and large > len(small)
+
+
+def test_proportional_measures_correlate_at_most_perfectly(spark):
+    from writerscope.operators.provider_stats import correlation_matrix
+    df = spark.createDataFrame([(i * 0.1, i * 0.3) for i in range(1, 60)], "a double, b double")
+    r = correlation_matrix(df, ("a", "b"), deduplicate=False).first().r
+    assert r <= 1.0 and abs(r - 1.0) < 1e-9
+
+
+def test_only_plain_finite_numbers_are_read_from_text(spark):
+    from pyspark.sql import functions as F
+    from writerscope.streaming.requests import numeric_value
+    # Made-up request values.
+    texts = [" 12.5 ", "-3", "1e3", "12d", "NaN", "Infinity", "n/a", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.v for r in df.select("i", numeric_value(F.col("t")).alias("v")).orderBy("i").collect()]
+    assert got == [12.5, -3.0, 1000.0, None, None, None, None, None, None]
+
+
+def test_null_record_makes_a_request_unusable(spark):
+    from writerscope.streaming.requests import parse_bodies
+    rows = [('{"records": [null]}',), ('{"records": [{"a": 1}]}',)]
+    reasons = [r.reason for r in parse_bodies(spark.createDataFrame(rows, "body string")).collect()]
+    assert reasons[0] is not None and reasons[1] is None

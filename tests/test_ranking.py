@@ -1,6 +1,7 @@
 """Distributed running totals and ranks, forced onto many ranges."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from writerscope.operators import ranking
 from writerscope.plans import provider_jobs as jobs
@@ -10,7 +11,7 @@ def test_running_totals_over_many_ranges_with_a_hot_value(spark):
     # Made-up rows: a third share one value, the rest are spread out.
     rows = [(i, 0.0 if i % 3 == 0 else float(i % 97), i % 5) for i in range(3000)]
     df = spark.createDataFrame(rows, "id int, v double, w int").repartition(11)
-    out = ranking.with_running_totals(df, ["v", "id"], ["w"], buckets=7, single_range_rows=0).collect()
+    out = ranking.with_running_totals(df, ["v", "id"], ["w"], buckets=7).collect()
     ordered = sorted(rows, key=lambda r: (r[1], r[0]))
     before, expect = 0, {}
     for r in ordered:
@@ -20,8 +21,7 @@ def test_running_totals_over_many_ranges_with_a_hot_value(spark):
     assert {r.total_w for r in out} == {sum(r[2] for r in rows)}
 
 
-def test_ranks_match_reference_sql_when_split_into_ranges(spark, data_dir, same_rows, monkeypatch):
-    monkeypatch.setattr(ranking, "SINGLE_RANGE_ROWS", 0)
+def test_ranks_match_reference_sql_when_split_into_ranges(spark, data_dir, same_rows):
     same_rows(jobs.percentile_rank(spark, data_dir), jobs.PERCENTILE_RANK_SQL, ["hcp_id"])
     same_rows(jobs.rank_quartiles(spark, data_dir), jobs.RANK_QUARTILES_SQL, ["hcp_id"])
 
@@ -42,8 +42,7 @@ def test_percentile_rank_example(spark):
 
 
 @pytest.mark.parametrize("job_name", ["percentile_rank", "rank_quartiles", "kruskal_wallis"])
-def test_results_do_not_depend_on_shuffle_partitions(spark, data_dir, job_name, monkeypatch):
-    monkeypatch.setattr(ranking, "SINGLE_RANGE_ROWS", 0)
+def test_results_do_not_depend_on_shuffle_partitions(spark, data_dir, job_name):
     job = getattr(jobs, job_name)
     results = []
     for parts in ("1", "16"):
@@ -66,3 +65,15 @@ def test_split_and_curve_do_not_depend_on_shuffle_partitions(spark, data_dir):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert outs[0] == outs[1]
+
+
+def test_ranks_are_the_same_with_very_many_partitions(spark):
+    df = spark.range(3000).select(F.col("id"), (F.col("id") * 7919 % 1009).cast("double").alias("v"))
+    one = {r.id: r.before_one for r in ranking.with_running_totals(df.withColumn("one", F.lit(1)), ["v", "id"], ["one"], 1).collect()}
+    many = {r.id: r.before_one for r in ranking.with_running_totals(df.withColumn("one", F.lit(1)), ["v", "id"], ["one"], 2000).collect()}
+    assert one == many
+
+
+def test_exact_medians_of_odd_even_and_empty_columns(spark):
+    df = spark.createDataFrame([(1.0, 4.0, None), (2.0, 1.0, None), (9.0, None, None)], "a double, b double, c double")
+    assert ranking.exact_medians(df, ["a", "b", "c"]) == {"a": 2.0, "b": 2.5, "c": None}

@@ -27,7 +27,7 @@ from writerscope.functions.labels import lookup
 from writerscope.functions.numeric import r2, r4
 from writerscope.operators import composites, territory
 from writerscope.operators.providers import FLAG_COLUMNS, PROVIDER_MEASURES, distinct_providers
-from writerscope.operators.ranking import with_percentile_ranks, with_positions
+from writerscope.operators.ranking import exact_medians, with_percentile_ranks, with_positions
 from writerscope.session import cut_lineage
 
 KEY = territory.KEY
@@ -95,20 +95,6 @@ def territory_frame(catalog, channels: list | None) -> DataFrame | None:
     return stacked.groupBy(KEY).agg(*[F.max(F.col(f"`{c}`")).alias(c) for c in columns])
 
 
-#: Largest row count of a lookup side that is broadcast to every task.
-BROADCAST_ROWS = 2_000_000
-
-
-def attach_small(big: DataFrame, small: DataFrame, key: str, how: str = "left",
-                 limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Join a lookup table onto ``big``: broadcast when it holds at most
-    ``limit`` rows (checked on the materialised table), else a shuffle join
-    that adaptive execution can split when keys are skewed."""
-    if small.count() <= limit:
-        return big.join(F.broadcast(small), key, how)
-    return big.join(small, key, how)
-
-
 def hco_block(kpis: DataFrame) -> DataFrame:
     """Unrounded territory enrollment total, mean and volatility."""
     v = F.col("kpi_value__c")
@@ -154,27 +140,16 @@ def _with_quartiles(df: DataFrame) -> DataFrame:
     return df.join(quartiles, "hcp_id", "left")
 
 
-#: Above this many providers the feature table fills gaps with sketch
-#: medians (rank error about 1e-4) instead of exact ones, whose single final
-#: merge holds every distinct value of every column.
-EXACT_MEDIAN_LIMIT = 5_000_000
-
-
-def fill_values(df: DataFrame, approximate: bool = False) -> dict:
+def fill_values(df: DataFrame) -> dict:
     """Imputation values per numeric column: 0 for counts and flags (name
-    contains sum, count, flag or enrollment_channel), the median otherwise.
-    One aggregate; the result has one entry per column."""
+    contains sum, count, flag or enrollment_channel), the exact median
+    otherwise.  The result has one entry per column."""
     numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name != "hcp_id"]
     zero = [c for c in numeric if _is_count_name(c)]
     rest = [c for c in numeric if c not in zero]
     values = {c: 0.0 for c in zero}
     if rest:
-        if approximate:
-            aggs = [F.percentile_approx(F.col(c).cast("double"), 0.5, 10000).alias(c) for c in rest]
-        else:
-            aggs = [F.median(F.col(c).cast("double")).alias(c) for c in rest]
-        row = df.agg(*aggs).collect()[0]
-        values.update({c: (None if row[c] is None else float(row[c])) for c in rest})
+        values.update(exact_medians(df, rest))
     return values
 
 
@@ -198,7 +173,7 @@ def impute(df: DataFrame, values: dict) -> DataFrame:
     return df.withColumns(exprs) if exprs else df
 
 
-def build_feature_table(catalog, channels: list | None = None, approximate: bool = False,
+def build_feature_table(catalog, channels: list | None = None,
                         fills: dict | None = None) -> tuple:
     """Build the provider feature table from a loaded catalog.
 
@@ -222,7 +197,7 @@ def build_feature_table(catalog, channels: list | None = None, approximate: bool
     if terr is not None:
         if "monthly_kpis" in catalog:
             terr = terr.join(hco_block(catalog["monthly_kpis"]), KEY, "full")
-        base = attach_small(base, cut_lineage(terr), KEY)
+        base = base.join(cut_lineage(terr), KEY, "left")
     # Every percentile the scores need comes from one shared ranking pass.
     influence = "monthly_meetings" in catalog and "writers_prescribers" in catalog
     if influence:
@@ -251,9 +226,7 @@ def build_feature_table(catalog, channels: list | None = None, approximate: bool
     table = _with_quartiles(_with_derived(table))
     table = cut_lineage(table.select(*block_order(table.columns)))
     if fills is None:
-        if not approximate:
-            approximate = table.count() > EXACT_MEDIAN_LIMIT
-        fills = fill_values(table, approximate)
+        fills = fill_values(table)
     return impute(table, fills), channels, fills
 
 

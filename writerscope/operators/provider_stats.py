@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from writerscope.functions.labels import writer_label
 from writerscope.functions.numeric import bias_corrected_skew, r2, r4, ratio
 from writerscope.operators.providers import FLAG_COLUMNS, PROVIDER_MEASURES, distinct_providers
-from writerscope.operators.ranking import value_rank_table, with_positions
+from writerscope.operators.ranking import exact_medians, value_rank_table, with_positions
 
 #: Measures profiled per segment.
 SEGMENT_PROFILE_MEASURES = ("power_score", "target_trx", "total_calls", "specialty_score",
@@ -99,9 +99,11 @@ def correlation_matrix(hcp: DataFrame, measures=PROVIDER_MEASURES, fill_zero: bo
                                   F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
     names = providers.sparkSession.createDataFrame(
         [(k, a, b) for k, (a, b) in enumerate(pairs)], "k int, measure_a string, measure_b string")
+    r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
     return names.join(stats, "k", "left").select(
         "measure_a", "measure_b", F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
-        F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))).alias("r"))
+        # Rounding can carry a perfect correlation just past 1.
+        F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("r"))
 
 
 def flag_stats(hcp: DataFrame, flags=FLAG_COLUMNS) -> DataFrame:
@@ -233,8 +235,8 @@ def impute_missing(hcp: DataFrame) -> DataFrame:
     """Counts and flags get 0; other numeric measures get their median.
 
     A column whose lower-cased name contains ``sum``, ``count``, ``flag`` or
-    ``enrollment_channel`` is a count.  The medians come from one aggregate
-    over the distinct providers (a single scalar subquery).
+    ``enrollment_channel`` is a count.  The medians are exact
+    and come from distributed value counts of the distinct providers.
     """
     providers = distinct_providers(hcp)
     numeric = [f.name for f in providers.schema.fields
@@ -244,9 +246,8 @@ def impute_missing(hcp: DataFrame) -> DataFrame:
     median_fill = [c for c in numeric if c not in zero_fill]
     exprs = {c: F.coalesce(F.col(c), F.lit(0)) for c in zero_fill}
     if median_fill:
-        medians = providers.select(F.struct(*[F.median(c).alias(c) for c in median_fill])).scalar()
-        providers = providers.withColumn("_med", medians)
-        exprs.update({c: F.coalesce(F.col(c).cast("double"), F.col(f"_med.{c}")) for c in median_fill})
+        medians = exact_medians(providers, median_fill)
+        exprs.update({c: F.coalesce(F.col(c).cast("double"), F.lit(medians[c]).cast("double")) for c in median_fill})
     return providers.select("hcp_id", *[exprs[c].alias(c) for c in numeric])
 
 

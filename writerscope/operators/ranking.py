@@ -15,70 +15,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SAMPLE_PER_BUCKET = 40
-#: Inputs up to this many rows are ordered in a single range: one task sorts
-#: them easily, and the sampling pass is skipped.
-SINGLE_RANGE_ROWS = 1_000_000
-
-
-def _key_at_least(cols: Sequence[str], bound: Sequence, types: dict) -> Column:
-    """Lexicographic ``(cols) >= bound`` for non-null keys."""
-    expr = None
-    for i in range(len(cols) - 1, -1, -1):
-        c = F.col(cols[i])
-        v = F.lit(bound[i]).cast(types[cols[i]])
-        if expr is None:
-            expr = c >= v
-        else:
-            expr = (c > v) | ((c == v) & expr)
-    return expr
-
-
-def _bucket_column(df: DataFrame, order_cols: Sequence[str], buckets: int, seed: int,
-                   single_range_rows: int | None = None) -> Column:
-    """Range bucket of each row: how many sampled split points it reaches.
-
-    The count of split points at or below a key never decreases as the key
-    grows, so buckets are ordered ranges whatever the sample holds.  Only a
-    bounded sample (about 40 keys per bucket) reaches the driver.
-    """
-    if buckets <= 1:
-        return F.lit(0)
-    n = df.count()
-    limit = SINGLE_RANGE_ROWS if single_range_rows is None else single_range_rows
-    if n <= max(buckets, limit):
-        return F.lit(0)
-    fraction = min(1.0, _SAMPLE_PER_BUCKET * buckets / n)
-    sample = [tuple(r) for r in df.select(*order_cols).sample(False, fraction, seed).collect()]
-    sample.sort()
-    if not sample:
-        return F.lit(0)
-    bounds = []
-    for i in range(1, buckets):
-        b = sample[len(sample) * i // buckets]
-        if not bounds or b != bounds[-1]:
-            bounds.append(b)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    parts = [F.when(_key_at_least(order_cols, b, types), F.lit(1)).otherwise(F.lit(0)) for b in bounds]
-    total = parts[0]
-    for p in parts[1:]:
-        total = total + p
-    return total
+from writerscope.session import cut_lineage
 
 
 def with_running_totals(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[str],
-                        buckets: int | None = None, seed: int = 7, single_range_rows: int | None = None) -> DataFrame:
+                        buckets: int | None = None) -> DataFrame:
     """Add ``before_<c>`` (sum of ``c`` over all rows strictly earlier in
     ``order_cols`` order) and ``total_<c>`` (sum over all rows) for each
     ``c`` in ``sum_cols``.
 
-    ``order_cols`` must be a unique, non-null key.  Work is spread over
-    ``buckets`` ranges (default: the shuffle partition count).
+    ``order_cols`` must be a unique, non-null key.  Rows are range-partitioned
+    into ``buckets`` ranges (default: the shuffle partition count) and written
+    once with the number of their range, so the ranges stay fixed however
+    often the result is read.
     """
-    spark = df.sparkSession
     if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn("_bucket", _bucket_column(df, order_cols, buckets, seed, single_range_rows))
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = cut_lineage(df.repartitionByRange(buckets, *order_cols).withColumn("_bucket", F.spark_partition_id()))
     per_bucket = keyed.groupBy("_bucket").agg(*[F.sum(c).alias(c) for c in sum_cols])
     # One row per bucket: bounded by ``buckets``, so a single-partition
     # window and a broadcast of the result are safe.
@@ -103,11 +56,8 @@ def value_rank_table(df: DataFrame, value_col: str, buckets: int | None = None)
     ``pct_rank`` = avg_rank / n (pandas ``rank(pct=True)``) and
     ``desc_rank`` (the same counted from the largest value).
     """
-    # One row per distinct value: far smaller than the input, and read by
-    # the sampling, the per-range totals and the running sums, so it is kept
-    # rather than recomputed from the input each time.
     counts = (df.where(F.col(value_col).isNotNull())
-              .groupBy(value_col).agg(F.count(F.lit(1)).alias("ties"))).persist()
+              .groupBy(value_col).agg(F.count(F.lit(1)).alias("ties")))
     ranked = with_running_totals(counts, [value_col], ["ties"], buckets)
     return ranked.select(
         value_col,
@@ -132,17 +82,26 @@ def value_rank_tables(df: DataFrame, columns: Sequence[str], buckets: int | None
     items = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
                       for c in columns])
     long = df.select(F.inline(items)).where(F.col("value").isNotNull())
-    counts = long.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("ties")).persist()
+    counts = long.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("ties"))
     ranked = with_running_totals(counts, ["measure", "value"], ["ties"], buckets)
     # One row per measure: a bounded broadcast.
-    per = counts.groupBy("measure").agg(F.sum("ties").alias("n"))
-    starts = ranked.groupBy("measure").agg(F.min("before_ties").alias("_start"))
-    out = ranked.join(F.broadcast(per), "measure").join(F.broadcast(starts), "measure")
+    per = ranked.groupBy("measure").agg(F.sum("ties").alias("n"), F.min("before_ties").alias("_start"))
+    out = ranked.join(F.broadcast(per), "measure")
     below = F.col("before_ties") - F.col("_start")
-    # Kept: one row per (measure, value), joined back once per measure.
-    return out.select("measure", "value", below.alias("below"), "ties", "n").withColumns({
+    # Written once: one row per (measure, value), joined back once per measure.
+    return cut_lineage(out.select("measure", "value", below.alias("below"), "ties", "n").withColumns({
         "avg_rank": F.col("below") + (F.col("ties") + 1) / 2.0}).withColumn(
-        "pct_rank", F.col("avg_rank") / F.col("n")).persist()
+        "pct_rank", F.col("avg_rank") / F.col("n")))
+
+
+def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict:
+    """The median of each column's non-null values (None without any), from
+    distributed value counts: no task holds all values of a column."""
+    table = value_rank_tables(df, columns)
+    middle = [F.max(F.when((F.col("below") < k) & (k <= F.col("below") + F.col("ties")), F.col("value")))
+              for k in (F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1)]
+    found = table.groupBy("measure").agg(((middle[0] + middle[1]) / 2).alias("median")).collect()
+    return dict.fromkeys(columns) | {r["measure"]: r["median"] for r in found}
 
 
 def with_percentile_ranks(df: DataFrame, columns: dict, buckets: int | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from writerscope.operators import composites, territory
@@ -150,7 +152,8 @@ def refresh_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the current goal per territory into the current-goals table
     under the output folder and return the table."""
     versions = read_table(spark, data_dir, "tbm_goals")
-    target = f"{output_root(spark)}/current_goals"
+    # Each data folder has a table of its own.
+    target = f"{output_root(spark)}/current_goals/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
     return merge_latest(spark, territory.latest_goals(versions), target, territory.KEY,
                         ["file_load_time", "final_goal", "initial_goal", "units_baseline1", "units_baseline2",
                          "rbd_adjustment"])

@@ -373,7 +373,7 @@ def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         r2(F.avg("refill_flag") * 100).alias("refill_pct"),
         r2(F.count_if(F.col("power_score") > 0.5) / F.count(F.lit(1)) * 100).alias("high_power_pct"))
     enr = e.agg(F.sum("kpi_value__c").alias("total_enrollments"),
-                (F.count_if(F.col("kpi_value__c") == 0) / F.count(F.lit(1)) > 0.3).alias("zero_inflated"))
+                (F.try_divide(F.count_if(F.col("kpi_value__c") == 0), F.count(F.lit(1))) > 0.3).alias("zero_inflated"))
     # Each one-row statistic is evaluated once and read field by field.
     one = enr.withColumns({"_p": prov.select(F.struct("*")).scalar(),
                            "_t": top.select(F.struct("channel", "total")).scalar(), "_cs": channel_sum})
