@@ -46,7 +46,7 @@ def canonical_lines(text: Column) -> Column:
     words = F.regexp_replace(F.replace(F.lower(text), F.lit("©"), F.lit("copyright ")), r"[^\p{L}\p{N}\n]+", " ")
     for old, new in SPELLINGS:
         words = F.replace(words, F.lit(old), F.lit(new))
-    return F.filter(F.transform(F.split(words, "\n"), F.trim), lambda line: ~line.rlike("^(copyright|c [0-9])"))
+    return F.filter(F.transform(F.split(words, "\n"), lambda line: F.trim(line)), lambda line: ~line.rlike("^(copyright|c [0-9])"))
 
 
 def _digest(words: Column) -> Column:
