@@ -36,6 +36,9 @@ FIT_STEPS = 300
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+#: Text that is one token of its own, with the id after the last rank.
+END_OF_TEXT = "<|endoftext|>"
+
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
 
 
@@ -43,7 +46,8 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     """The tokenizer of a rank file: one base64 token and its id per line."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                             special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
 
 
 def piece_bounds(n: int, size: int) -> list[tuple[int, int]]:
@@ -65,7 +69,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int, with_ids: bool = F
         for part, strings in slices(batches):
             rows, pieces = [], []
             for doc_id, text in zip(part.column("doc_id").to_pylist(), strings):
-                ids = np.array([*encoding.encode_ordinary(text), END_ID], "<u4")
+                ids = np.array([*encoding.encode(text, allowed_special="all"), END_ID], "<u4")
                 for i, (a, b) in enumerate(piece_bounds(len(ids), size)):
                     rows.append((doc_id, i, a, b - a, zlib.crc32(ids[a:b]), task, seen[b - a]))
                     seen[b - a] += 1
