@@ -20,6 +20,8 @@ CASES = [
     ("yoy_growth", jobs.YOY_GROWTH_SQL, ["year"]),
     ("territory_pareto", jobs.TERRITORY_PARETO_SQL, ["territory_name"]),
     ("top_bottom_territories", jobs.TOP_BOTTOM_TERRITORIES_SQL, ["side", "rank"]),
+    ("territory_temporal_features", jobs.TERRITORY_TEMPORAL_FEATURES_SQL, ["territory_name", "month"]),
+    ("activity_histograms", jobs.ACTIVITY_HISTOGRAMS_SQL, ["measure", "bin"]),
 ]
 
 

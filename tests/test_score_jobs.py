@@ -11,6 +11,7 @@ from writerscope.plans import score_jobs as jobs
 CASES = [
     ("score_tiers", jobs.SCORE_TIERS_SQL, ["hcp_id"]),
     ("score_summary", jobs.SCORE_SUMMARY_SQL, ["dimension", "value"]),
+    ("territory_call_plan", jobs.TERRITORY_CALL_PLAN_SQL, ["territory_name", "priority"]),
     ("potential_bands", jobs.POTENTIAL_BANDS_SQL, None),
     ("facet_values", jobs.FACET_VALUES_SQL, ["facet", "value"]),
     ("top_providers", jobs.TOP_PROVIDERS_SQL, ["rank"]),

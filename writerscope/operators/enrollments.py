@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from writerscope.functions.numeric import r2, r4, ratio
+from writerscope.operators.providers import distinct_providers
+from writerscope.operators.ranking import exact_medians
 
 ENROLLMENTS = "Enrollments"
 
@@ -259,3 +261,59 @@ def top_bottom_territories(kpis: DataFrame, k: int = 5) -> DataFrame:
         Window.orderBy(F.col("total").asc(), F.col("territory_name").asc())).alias("rank"),
         "territory_name", "total")
     return top.unionByName(bottom)
+
+
+def territory_series(kpis: DataFrame, lags=(1, 2, 3, 6), spans=(3, 6, 12)) -> DataFrame:
+    """Monthly enrollment series per territory with lagged, rolling and cumulative totals.
+
+    A series runs without gaps from the territory's first enrollment row to
+    the latest month of the whole table.  Lags before the first month and
+    means over more months than the series has are NULL.
+    """
+    rows = kpi_rows(kpis).select(F.col("territory_name__c").alias("territory_name"),
+                                 F.trunc("month_begin_date__c", "month").alias("month"), "kpi_value__c")
+    named = rows.where("territory_name IS NOT NULL")
+    months = (named.groupBy("territory_name").agg(F.min("month").alias("first")).withColumn("last", latest_month(rows, "month"))
+              .select("territory_name", F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month")))
+    totals = named.groupBy("territory_name", "month").agg(F.sum("kpi_value__c").alias("total"))
+    series = months.join(totals, ["territory_name", "month"], "left").select(
+        "territory_name", "month", F.coalesce("total", F.lit(0.0)).alias("total"))
+    # A territory has one row per month, however many extract rows it has.
+    ordered = Window.partitionBy("territory_name").orderBy("month")
+
+    def mean(n):
+        last_n = ordered.rowsBetween(1 - n, 0)
+        return F.when(F.count(F.lit(1)).over(last_n) == n, F.avg("total").over(last_n))
+
+    return series.select(
+        "territory_name", "month", "total", *[F.lag("total", n).over(ordered).alias(f"lag_{n}") for n in lags],
+        *[mean(n).alias(f"mean_{n}m") for n in spans],
+        F.sum("total").over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("cumulative"))
+
+
+def spread_histogram(values: DataFrame, measure: str, bins: int) -> DataFrame:
+    """Equal-width histogram of the column ``value``, with its mean and median on every bin.
+
+    The greatest value falls in the last bin; if all values are equal, the
+    bins reach half a unit to both sides.  Without values there are no rows.
+    """
+    values = values.where("value IS NOT NULL").select(F.col("value").cast("double"))
+    lo, hi, mean = values.agg(F.min("value"), F.max("value"), F.avg("value")).first()
+    numbers = values.sparkSession.range(1, 1 if lo is None else bins + 1).select(F.col("id").cast("int").alias("bin"))
+    if lo is None or lo == hi:
+        lo, hi = (lo or 0.0) - 0.5, (hi or 0.0) + 0.5
+    place = F.floor(bins * (F.col("value") - lo) / (hi - lo)).cast("int") + 1
+    counts = values.groupBy(F.least(place, F.lit(bins)).alias("bin")).count()
+    width = (hi - lo) / bins
+    return numbers.join(counts, "bin", "left").select(
+        F.lit(measure).alias("measure"), "bin", (lo + (F.col("bin") - 1) * width).alias("bin_start"),
+        (lo + F.col("bin") * width).alias("bin_end"), F.coalesce("count", F.lit(0)).alias("count"),
+        F.lit(mean).cast("double").alias("mean"), F.lit(exact_medians(values, ["value"])["value"]).cast("double").alias("median"))
+
+
+def activity_histograms(kpis: DataFrame, hcp: DataFrame) -> DataFrame:
+    """How enrollments spread over territories and calls over providers."""
+    territories = kpi_rows(kpis).where("territory_name__c IS NOT NULL").groupBy("territory_name__c").agg(
+        F.coalesce(F.sum("kpi_value__c"), F.lit(0.0)).alias("value"))
+    calls = distinct_providers(hcp).select(F.col("total_calls").alias("value"))
+    return spread_histogram(territories, "territory_enrollments", 30).union(spread_histogram(calls, "total_calls", 50))

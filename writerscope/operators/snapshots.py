@@ -9,12 +9,14 @@ scan to that one partition.
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from writerscope.functions.labels import prediction_label, risk_tier, three_level_tier, writer_label
 from writerscope.functions.numeric import fixed_point_mean, r2, r4, round_half_even
 from writerscope.operators.providers import distinct_providers
+from writerscope.operators.ranking import with_positions
 
 DETAIL_COLUMNS = ("hcp_segment", "territory_name", "region_name", "power_score")
 RISK_TIERS = ("Very High", "High", "Medium", "Low")
@@ -232,3 +234,32 @@ def territory_score_trend(history: DataFrame, hcp: DataFrame) -> DataFrame:
     # Rows per territory are its runs: a small window.
     prev = F.lag("mean_probability").over(Window.partitionBy("territory_name").orderBy("run_id"))
     return per.withColumn("change", r4(F.col("mean_probability") - prev))
+
+
+def territory_call_plan(snapshot: DataFrame, hcp: DataFrame, segment: str = "Potential Writer") -> DataFrame:
+    """Each territory's providers of one segment, numbered from the most promising down.
+
+    Positions are taken over all territories at once and counted from each
+    territory's first, so a very large territory is not sorted by one task.
+    """
+    chosen = distinct_providers(hcp).where((F.col("hcp_segment") == segment) & F.col("territory_name").isNotNull())
+    scored = snapshot.select("hcp_id", "probability", (-F.col("probability")).alias("_order")).join(
+        chosen.select("hcp_id", "territory_name", "power_score", "total_calls"), "hcp_id")
+    placed = with_positions(scored, ["territory_name", "_order", "hcp_id"])
+    first = placed.groupBy("territory_name").agg(F.min("position").alias("_first"))
+    return placed.join(first, "territory_name").select(
+        "territory_name", (F.col("position") - F.col("_first") + 1).cast("int").alias("priority"), "hcp_id", "probability",
+        risk_tier(F.col("probability")).alias("risk_tier"), "power_score", "total_calls")
+
+
+def calibrated(snapshot: DataFrame, hcp: DataFrame) -> DataFrame:
+    """Probabilities replaced by the share of writers observed at that level.
+
+    An isotonic fit, so the order of providers never reverses.  It is made
+    from one weighted row per distinct probability.
+    """
+    providers = distinct_providers(hcp).select("hcp_id", writer_label().alias("label"))
+    scored = snapshot.select("hcp_id", "probability").join(providers, "hcp_id")
+    levels = scored.groupBy("probability").agg(F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("weight"))
+    fit = IsotonicRegression(featuresCol="probability", weightCol="weight", predictionCol="calibrated_probability").fit(levels)
+    return fit.transform(scored).select("hcp_id", "probability", "calibrated_probability")

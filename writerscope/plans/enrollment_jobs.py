@@ -240,3 +240,46 @@ SELECT * FROM (
   SELECT 'bottom' AS side, CAST(row_number() OVER (ORDER BY total ASC, territory_name) AS INT) AS rank, territory_name, total FROM t
 ) WHERE rank <= 5
 """
+
+
+def territory_temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly enrollment series of every territory with lagged, rolling and cumulative totals."""
+    return ops.territory_series(_kpis(spark, data_dir))
+
+
+TERRITORY_TEMPORAL_FEATURES_SQL = """
+WITH e AS (SELECT territory_name__c AS t, CAST(date_trunc('month', month_begin_date__c) AS DATE) AS m, kpi_value__c AS v
+           FROM monthly_kpis WHERE kpi_name__c = 'Enrollments'),
+g AS (SELECT t, unnest(generate_series(min(m), (SELECT max(m) FROM e), INTERVAL 1 MONTH)) AS m
+      FROM e WHERE t IS NOT NULL GROUP BY t),
+s AS (SELECT g.t AS territory_name, CAST(g.m AS DATE) AS month, coalesce(sum(v), 0) AS total
+      FROM g LEFT JOIN e ON e.t = g.t AND e.m = g.m GROUP BY 1, 2)
+SELECT *, lag(total, 1) OVER w AS lag_1, lag(total, 2) OVER w AS lag_2, lag(total, 3) OVER w AS lag_3, lag(total, 6) OVER w AS lag_6,
+       CASE WHEN row_number() OVER w >= 3 THEN avg(total) OVER (w ROWS 2 PRECEDING) END AS mean_3m,
+       CASE WHEN row_number() OVER w >= 6 THEN avg(total) OVER (w ROWS 5 PRECEDING) END AS mean_6m,
+       CASE WHEN row_number() OVER w >= 12 THEN avg(total) OVER (w ROWS 11 PRECEDING) END AS mean_12m,
+       sum(total) OVER (w ROWS UNBOUNDED PRECEDING) AS cumulative
+FROM s WINDOW w AS (PARTITION BY territory_name ORDER BY month)
+"""
+
+
+def activity_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How enrollments spread over territories and calls over providers."""
+    return ops.activity_histograms(_kpis(spark, data_dir), read_table(spark, data_dir, "hcp_universe"))
+
+
+ACTIVITY_HISTOGRAMS_SQL = """
+WITH v AS (SELECT 'territory_enrollments' AS measure, 30 AS n, coalesce(sum(kpi_value__c), 0) AS value FROM monthly_kpis
+           WHERE kpi_name__c = 'Enrollments' AND territory_name__c IS NOT NULL GROUP BY territory_name__c
+           UNION ALL SELECT 'total_calls', 50, total_calls FROM (SELECT DISTINCT hcp_id, total_calls FROM hcp_universe)
+           WHERE total_calls IS NOT NULL),
+r AS (SELECT measure, n, min(value) AS a, max(value) AS b, avg(value) AS mean, median(value) AS median FROM v GROUP BY 1, 2),
+s AS (SELECT measure, n, mean, median, CASE WHEN a = b THEN a - 0.5 ELSE a END AS lo, CASE WHEN a = b THEN b + 0.5 ELSE b END AS hi
+      FROM r),
+c AS (SELECT measure, least(floor(s.n * (value - lo) / (hi - lo)) + 1, s.n) AS bin, count(*) AS k
+      FROM v JOIN s USING (measure) GROUP BY 1, 2),
+g AS (SELECT *, unnest(range(1, n + 1)) AS bin FROM s)
+SELECT g.measure, CAST(g.bin AS INT) AS bin, lo + (g.bin - 1) * (hi - lo) / n AS bin_start, lo + g.bin * (hi - lo) / n AS bin_end,
+       coalesce(k, 0) AS count, mean, median
+FROM g LEFT JOIN c ON c.measure = g.measure AND c.bin = g.bin
+"""

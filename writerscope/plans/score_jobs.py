@@ -318,3 +318,22 @@ SELECT territory_name, run_id, providers, mean_probability,
          / 10000 AS change
 FROM t
 """
+
+
+def territory_call_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every territory's potential writers in the latest snapshot, most promising first."""
+    return snapshots.territory_call_plan(_snapshot(spark, data_dir), _hcp(spark, data_dir))
+
+
+TERRITORY_CALL_PLAN_SQL = f"""
+WITH {_S}, {_P}
+SELECT territory_name, CAST(row_number() OVER (PARTITION BY territory_name ORDER BY probability DESC, hcp_id) AS INT) AS priority,
+       hcp_id, probability, {_TIER} AS risk_tier, power_score, total_calls
+FROM s JOIN (SELECT hcp_id, territory_name, hcp_segment, power_score, total_calls FROM p) USING (hcp_id)
+WHERE hcp_segment = 'Potential Writer' AND territory_name IS NOT NULL
+"""
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probabilities of the latest snapshot, matched to the observed share of writers."""
+    return snapshots.calibrated(_snapshot(spark, data_dir), _hcp(spark, data_dir))

@@ -22,6 +22,9 @@ CORE_TABLES = (
     "monthly_email", "writers_prescribers", "tbm_goals",
 )
 
+#: Daily extracts of the monthly facts.
+DAILY_TABLES = ("daily_kpis", "daily_calls_territory", "daily_calls_tgt_wrtr", "daily_meetings")
+
 #: Declared date columns per table (month, trimester and calendar dates).
 DATE_COLUMNS = {
     "monthly_kpis": ("month_begin_date__c", "month_ending_date__c"),
@@ -31,7 +34,9 @@ DATE_COLUMNS = {
     "monthly_meetings": ("month_start_date__c", "month_end_date__c"),
     "monthly_email": ("calendar_month_begin_date__c", "calendar_month_end_date__c"),
     "writers_prescribers": ("trimester_start_date__c", "trimester_end_date__c"),
-}
+    "monthly_tot_summary": ("calendar_month_begin_date__c", "calendar_month_end_date__c"),
+    "trimester_calls": ("trimester_start_date__c", "trimester_end_date__c"),
+} | {name: ("date__c",) for name in DAILY_TABLES}
 
 _COUNTS = "bigint"
 #: Declared types of the measure and key columns the operators read.
@@ -72,6 +77,8 @@ COLUMN_TYPES = {
     "score_history": {"run_id": "string", "hcp_id": "string", "probability": "double",
                       "model_name": "string"},
 }
+# Daily extracts carry the measures of their monthly tables.
+COLUMN_TYPES |= {name: COLUMN_TYPES[name.replace("daily", "monthly")] for name in DAILY_TABLES}
 
 
 class TableMissing(Exception):
