@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from writerscope.llm import decontamination, licenses, packing, quality, secret_scan, toxicity
 from writerscope.llm.packing_jobs import default_vocabulary
@@ -95,3 +96,10 @@ def test_forest_learns_false_alarms(spark):
     rows = secret_scan.find_secrets(docs, labels).where("doc_id >= 100").collect()
     assert len(rows) >= 95 and all(r.secret == bool(r.doc_id % 2) for r in rows)
     assert {r.secret for r in secret_scan.find_secrets(docs, labels.limit(0)).collect()} == {False}
+
+
+def test_token_ids_equal_those_of_the_tokenizer_file():
+    tokenizer = Tokenizer.from_file(default_vocabulary().replace(".tiktoken", ".json"))
+    encoding = packing.load_encoding(default_vocabulary())
+    for text in ("a  <|endoftext|>  b\n\nc", "<|endoftext|>" * 2, "I'LL don't  12² กำ\r\n\t x", "", "\x1c\x85 ᠎"):
+        assert encoding.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
