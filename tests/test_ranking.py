@@ -1,5 +1,6 @@
 """Distributed running totals and ranks, forced onto many ranges."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,3 +78,21 @@ def test_ranks_are_the_same_with_very_many_partitions(spark):
 def test_exact_medians_of_odd_even_and_empty_columns(spark):
     df = spark.createDataFrame([(1.0, 4.0, None), (2.0, 1.0, None), (9.0, None, None)], "a double, b double, c double")
     assert ranking.exact_medians(df, ["a", "b", "c"]) == {"a": 2.0, "b": 2.5, "c": None}
+
+
+def test_grouped_percentiles_match_linear_interpolation(spark):
+    rows = [("a", float(i * 37 % 23)) for i in range(50)] + [("b", 2.0)] * 40 + [("c", 1.5), ("c", None), ("d", None), (None, 3.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.percentiles for r in ranking.grouped_percentiles(df, "g", "v", [0.25, 0.5, 0.9]).collect()}
+    assert set(got) == {"a", "b", "c"}
+    for g, found in got.items():
+        assert found == pytest.approx(np.quantile([v for k, v in rows if k == g and v is not None], [0.25, 0.5, 0.9]))
+
+
+def test_percentile_ranks_of_several_columns_keep_every_row(spark):
+    # A NULL key, a NULL value and ties.
+    df = spark.createDataFrame([("A", 1.0, 5), ("B", 1.0, None), ("C", 4.0, 7), (None, 9.0, 6)], "hcp_id string, x double, y int")
+    out = ranking.with_percentile_ranks(df, {"px": "x", "py": "y"})
+    assert out.columns == ["hcp_id", "x", "y", "px", "py"]
+    got = {r.hcp_id: (r.px, r.py) for r in out.collect()}
+    assert got == {"A": (0.375, pytest.approx(1 / 3)), "B": (0.375, None), "C": (0.75, 1.0), None: (1.0, pytest.approx(2 / 3))}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from writerscope.functions.labels import writer_label
 from writerscope.functions.numeric import bias_corrected_skew, r2, r4, ratio
 from writerscope.operators.providers import FLAG_COLUMNS, PROVIDER_MEASURES, distinct_providers
-from writerscope.operators.ranking import exact_medians, value_rank_table, with_positions
+from writerscope.operators.ranking import exact_medians, grouped_percentiles, value_rank_table, with_positions
 
 #: Measures profiled per segment.
 SEGMENT_PROFILE_MEASURES = ("power_score", "target_trx", "total_calls", "specialty_score",
@@ -60,11 +60,10 @@ def box_summary(hcp: DataFrame, value_col: str = "power_score", group_col: str =
     """Quartiles (linear interpolation), whisker ends and outlier count per group."""
     rows = (distinct_providers(hcp).where(F.col(value_col).isNotNull() & F.col(group_col).isNotNull())
             .select(group_col, F.col(value_col).cast("double").alias("_v")))
-    q = rows.groupBy(group_col).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("_v", [0.25, 0.5, 0.75]).alias("_q"))
-    q = q.select(group_col, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3"))
+    q = (rows.groupBy(group_col).agg(F.count(F.lit(1)).alias("n"))
+         .join(grouped_percentiles(rows, group_col, "_v", [0.25, 0.5, 0.75]), group_col))
+    q = q.select(group_col, "n", F.col("percentiles")[0].alias("q1"), F.col("percentiles")[1].alias("median"),
+                 F.col("percentiles")[2].alias("q3"))
     q = q.withColumns({"_lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
                        "_hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
     # One row per group: joined back to the values of each group.
@@ -126,8 +125,10 @@ def flags_by_segment(hcp: DataFrame, flags=FLAG_COLUMNS) -> DataFrame:
 def power_distribution(hcp: DataFrame, value_col: str = "power_score") -> DataFrame:
     """Centre, spread, range, corrected skew and shares above 0 and 0.5."""
     v = F.col(value_col).cast("double")
-    one = distinct_providers(hcp).agg(
-        F.count(v).alias("n"), F.avg(v).alias("_mean"), F.median(v).alias("_median"),
+    providers = distinct_providers(hcp)
+    median = exact_medians(providers, [value_col])[value_col]
+    one = providers.agg(
+        F.count(v).alias("n"), F.avg(v).alias("_mean"), F.lit(median).cast("double").alias("_median"),
         F.stddev_samp(v).alias("_std"), F.min(v).alias("min"), F.max(v).alias("max"),
         F.skewness(v).alias("_g1"), F.count(F.lit(1)).alias("_all"),
         F.count_if(v > 0).alias("_pos"), F.count_if(v > 0.5).alias("_half"))
@@ -140,9 +141,12 @@ def power_distribution(hcp: DataFrame, value_col: str = "power_score") -> DataFr
 
 def power_by_segment(hcp: DataFrame, value_col: str = "power_score") -> DataFrame:
     v = F.col(value_col).cast("double")
-    return (distinct_providers(hcp).where(F.col("hcp_segment").isNotNull()).groupBy("hcp_segment")
-            .agg(r4(F.avg(v)).alias("mean"), r4(F.median(v)).alias("median"),
-                 r4(F.stddev_samp(v)).alias("std"), F.count(v).alias("n")))
+    providers = distinct_providers(hcp).where(F.col("hcp_segment").isNotNull())
+    medians = grouped_percentiles(providers, "hcp_segment", value_col, [0.5])
+    stats = providers.groupBy("hcp_segment").agg(
+        r4(F.avg(v)).alias("mean"), r4(F.stddev_samp(v)).alias("std"), F.count(v).alias("n"))
+    return stats.join(medians, "hcp_segment", "left").select(
+        "hcp_segment", "mean", r4(F.col("percentiles")[0]).alias("median"), "std", "n")
 
 
 def percentile_rank(hcp: DataFrame, value_col: str = "power_score") -> DataFrame:
@@ -199,9 +203,9 @@ def potential_target(hcp: DataFrame) -> DataFrame:
              + 0.15 * F.col("called_when_suggested_pct") / 100
              + 0.15 * F.col("total_calls") / (cmax + 1))
     scored = providers.select("hcp_id", score.cast("double").alias("potential_score"))
-    median = scored.select(F.median("potential_score")).scalar()
+    median = exact_medians(scored, ["potential_score"])["potential_score"]
     return scored.withColumn(
-        "target", F.when(F.col("potential_score") >= median, 1).otherwise(0))
+        "target", F.when(F.col("potential_score") >= F.lit(median).cast("double"), 1).otherwise(0))
 
 
 def class_counts(hcp: DataFrame) -> DataFrame:

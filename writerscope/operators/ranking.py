@@ -79,7 +79,7 @@ def value_rank_tables(df: DataFrame, columns: Sequence[str], buckets: int | None
     set of running totals ordered by (measure, value); per-measure offsets
     come from a table with one row per measure.
     """
-    items = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+    items = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(f"`{c}`").cast("double").alias("value"))
                       for c in columns])
     long = df.select(F.inline(items)).where(F.col("value").isNotNull())
     counts = long.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("ties"))
@@ -104,17 +104,45 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict:
     return dict.fromkeys(columns) | {r["measure"]: r["median"] for r in found}
 
 
-def with_percentile_ranks(df: DataFrame, columns: dict, buckets: int | None = None) -> DataFrame:
+def grouped_percentiles(df: DataFrame, group: str, value_col: str, fractions: Sequence[float]) -> DataFrame:
+    """``group`` and ``percentiles``: the exact percentiles of each group's
+    values, linearly interpolated, from distributed value counts.
+
+    Rows without a group or value are left out.  No task holds all values of
+    a group.
+    """
+    counts = (df.select(F.col(group).alias("_group"), F.col(value_col).cast("double").alias("_value")).dropna()
+              .groupBy("_group", "_value").agg(F.count(F.lit(1)).alias("_ties")))
+    ranked = with_running_totals(counts, ["_group", "_value"], ["_ties"])
+    # One row per group.
+    per = ranked.groupBy("_group").agg(F.sum("_ties").alias("_n"), F.min("before__ties").alias("_start"))
+    below = F.col("before__ties") - F.col("_start")
+
+    def at(position):
+        return F.max(F.when((below <= position) & (position < below + F.col("_ties")), F.col("_value")))
+
+    found = []
+    for fraction in fractions:
+        place = F.lit(fraction) * (F.col("_n") - 1)
+        share = F.max(place - F.floor(place))
+        found.append(at(F.floor(place)) * (1 - share) + at(F.ceil(place)) * share)
+    return ranked.join(per, "_group").groupBy(F.col("_group").alias(group)).agg(F.array(*found).alias("percentiles"))
+
+
+def with_percentile_ranks(df: DataFrame, columns: dict, key: str = "hcp_id", buckets: int | None = None) -> DataFrame:
     """Add, for each ``target: source`` pair, the average-tie percentile
-    rank of ``source`` over the rows of ``df`` (one shared ranking pass)."""
+    rank of ``source`` over the rows of ``df``.
+
+    ``key`` is unique in ``df``.  One ranking pass serves all pairs, and the
+    ranks are gathered per key first, so the wide rows are joined once.
+    """
     sources = list(dict.fromkeys(columns.values()))
-    tables = value_rank_tables(df, sources, buckets)
-    out = df
-    for target, source in columns.items():
-        table = tables.where(F.col("measure") == F.lit(source)).select(
-            F.col("value").alias("_rank_v"), F.col("pct_rank").alias(target))
-        out = out.join(table, F.col(source).cast("double") == F.col("_rank_v"), "left").drop("_rank_v")
-    return out
+    tables = value_rank_tables(df, sources, buckets).select("measure", "value", "pct_rank")
+    items = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in sources])
+    ranks = (df.select(F.col(key).alias("_rank_key"), F.inline(items)).join(tables, ["measure", "value"]).groupBy("_rank_key")
+             .agg(*[F.max(F.when(F.col("measure") == source, F.col("pct_rank"))).alias(target)
+                    for target, source in columns.items()]))
+    return df.join(ranks, F.col(key).eqNullSafe(F.col("_rank_key")), "left").drop("_rank_key")
 
 
 def with_percentile_rank(df: DataFrame, value_col: str, out_col: str,

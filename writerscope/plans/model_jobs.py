@@ -99,7 +99,7 @@ def compare_models(spark: SparkSession, data_dir: str, presets: Sequence[Preset]
             m = _metric_row(spark, data_dir, spec, split)
             rows.append([spec.name, m.accuracy, m.precision, m.recall, m.f1, m.roc_auc, False, None])
         except Exception as exc:  # a failed fit is reported, the comparison goes on
-            rows.append([spec.name, None, None, None, None, None, False, f"{type(exc).__name__}: {exc}"[:500]])
+            rows.append([spec.name, None, None, None, None, None, False, f"{type(exc).__name__}: {exc}"])
     scored = [r for r in rows if r[4] is not None]
     if scored:
         best = max(scored, key=lambda r: r[4])
