@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from writerscope.functions.labels import bin_labels, risk_tier
 from writerscope.functions.numeric import r2
-from writerscope.operators import enrollments, significance, snapshots, territory
+from writerscope.operators import composites, enrollments, provider_stats, significance, snapshots, territory
 
 KPI_SCHEMA = ("territory_name__c string, kpi_name__c string, kpi_value_for__c string, month_begin_date__c date, "
               "month_ending_date__c date, kpi_value__c double")
@@ -149,3 +149,13 @@ def test_null_record_makes_a_request_unusable(spark):
     rows = [('{"records": [null]}',), ('{"records": [{"a": 1}]}',)]
     reasons = [r.reason for r in parse_bodies(spark.createDataFrame(rows, "body string")).collect()]
     assert reasons[0] is not None and reasons[1] is None
+
+
+def test_absent_columns_get_neutral_points(spark):
+    hcp = spark.createDataFrame([("A", "Writer"), ("B", None)], "hcp_id string, hcp_segment string")
+    row = composites.power_score(hcp).first()
+    assert (row.trx_volume_score, row.calls_engagement_score, row.responsiveness_score) == (12.5, 5.0, 5.0)
+    assert (row.specialty_alignment_score, row.refill_score, row.loyalty_score) == (7.5, 4.0, 3.5)
+    assert row.hcp_power_score_calculated == 50.0
+    got = {r.hcp_id: (round(r.potential_score, 6), r.target) for r in provider_stats.potential_target(hcp).collect()}
+    assert got == {"A": (1.425, 1), "B": (0.225, 0)}

@@ -190,8 +190,15 @@ def segment_targets(hcp: DataFrame) -> DataFrame:
 
 def potential_target(hcp: DataFrame) -> DataFrame:
     """Potential score mixing segment, power, responsiveness and calls; label
-    for scores at or above their median."""
+    for scores at or above their median.
+
+    Without a power score column its term counts half, without suggested calls
+    they count as 50 %, and without call totals as none.
+    """
     providers = distinct_providers(hcp)
+    present = set(providers.columns)
+    providers = providers.withColumns({c: F.lit(value) for c, value in (
+        ("called_when_suggested_pct", 50.0), ("total_calls", 0.0), ("power_score", 0.0)) if c not in present})
     seg = F.col("hcp_segment")
     seg_points = (F.when(seg == "Writer", 3).when(seg == "Potential Writer", 2)
                   .when(seg == "Lapsed Writer", 1).otherwise(0))
@@ -199,7 +206,8 @@ def potential_target(hcp: DataFrame) -> DataFrame:
                                        F.max("total_calls").alias("cmax"))).scalar()
     providers = providers.withColumn("_r", ranges)
     pmin, pmax, cmax = F.col("_r.pmin"), F.col("_r.pmax"), F.col("_r.cmax")
-    score = (0.4 * seg_points + 0.3 * (F.col("power_score") - pmin) / (pmax - pmin + 0.001)
+    power = (F.col("power_score") - pmin) / (pmax - pmin + 0.001) if "power_score" in present else F.lit(0.5)
+    score = (0.4 * seg_points + 0.3 * power
              + 0.15 * F.col("called_when_suggested_pct") / 100
              + 0.15 * F.col("total_calls") / (cmax + 1))
     scored = providers.select("hcp_id", score.cast("double").alias("potential_score"))
