@@ -128,3 +128,20 @@ def test_lines_repeat_exactly_or_nearly(spark):
     cut = {r.doc_id: r for r in line_dedup.without_repeated_lines(docs).collect()}
     assert (cut[4].text, cut[7].text, cut[10].text, cut[13].text) == ("something new here\n", "", "short", None)
     assert cut[7].n_chars == 0 and cut[1].text == texts[0]
+
+
+@pytest.mark.parametrize("size", [40, 55, 70])
+def test_short_lines_with_one_other_character_repeat(spark, size):
+    line = "a grey heron stood by the old mill pond until the evening bells rang"[:size].ljust(size, "s")
+    texts = [line, line[:size // 2] + "#" + line[size // 2 + 1:], "a grey cat slept on the warm roof until the rain came"]
+    assert {(r.doc_id, r.line) for r in line_dedup.repeated_lines(frame(spark, texts)).collect()} == {(4, 0)}
+
+
+def test_bands_find_similar_lines():
+    rng = random.Random(6)
+    found = 0
+    for _ in range(400):
+        line = "".join(rng.choice("abcdefghijklmnopqrst ") for _ in range(60))
+        keys = line_dedup.band_keys([line.encode(), (line[:30] + "#" + line[31:]).encode()])
+        found += bool((keys[0] == keys[1]).any())
+    assert found >= 390

@@ -1,6 +1,6 @@
 """Keep one of all lines that are the same or nearly the same, across a corpus.
 
-Lines are compared as sets of eight-byte shingles.  MinHash bands find
+Lines are compared as sets of four-byte shingles.  MinHash bands find
 candidates, the Jaccard similarity of whole lines decides, and union-find over
 the links that remain names the groups.
 """
@@ -20,7 +20,8 @@ from writerscope.llm.components import connected_components
 from writerscope.llm.texts import keyed_texts, packed, read_table, slices
 from writerscope.session import cut_lineage
 
-SHINGLE_BYTES = 8
+#: Short enough that a line of 40 bytes with one other character is still similar.
+SHINGLE_BYTES = 4
 SIMILARITY = 0.8
 #: Lines of similarity 0.8 share one of these bands in 98.5 % of cases, of 0.9 in 99.9 %.
 BANDS = 8
@@ -36,7 +37,7 @@ def line_hash(line: bytes) -> int:
 
 
 def _shingles(data: bytes) -> np.ndarray:
-    return np.lib.stride_tricks.as_strided(np.frombuffer(data, np.uint8)[:8].view(np.uint64),
+    return np.lib.stride_tricks.as_strided(np.frombuffer(data, np.uint8)[:SHINGLE_BYTES].view(np.uint32),
                                            (len(data) - SHINGLE_BYTES + 1,), (1,))
 
 
@@ -44,7 +45,7 @@ def band_keys(lines: list[bytes]) -> np.ndarray:
     """A row of ``BANDS`` keys per line of at least ``SHINGLE_BYTES`` bytes."""
     ends = np.cumsum([len(x) for x in lines])
     starts = ends - [len(x) for x in lines]
-    shingles = _shingles(b"".join(lines) + bytes(1)) * np.uint64(0x9E3779B97F4A7C15)
+    shingles = _shingles(b"".join(lines) + bytes(1)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     value = (shingles >> np.uint64(32)).astype(np.uint32)
     step = ((shingles ^ (shingles >> np.uint64(29))) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     # Every other segment is what reaches over the end of a line.
@@ -170,7 +171,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Case and spacing don't matter.  Of each group of lines, the one in the
     smallest document, and there the first, is not listed.  Blank lines are
-    never repeats; lines under eight bytes only repeat exactly.
+    never repeats; lines under four bytes only repeat exactly.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = keyed_texts(docs)
