@@ -130,9 +130,10 @@ def test_lines_repeat_exactly_or_nearly(spark):
     assert cut[7].n_chars == 0 and cut[1].text == texts[0]
 
 
-@pytest.mark.parametrize("size", [40, 55, 70])
+@pytest.mark.parametrize("size", [40, 55, 70, 79, 80, 104, 105])
 def test_short_lines_with_one_other_character_repeat(spark, size):
-    line = "a grey heron stood by the old mill pond until the evening bells rang"[:size].ljust(size, "s")
+    line = ("a grey heron stood by the old mill pond until the evening bells rang "
+            "and every boat came home again")[:size].ljust(size, "s")
     texts = [line, line[:size // 2] + "#" + line[size // 2 + 1:], "a grey cat slept on the warm roof until the rain came"]
     assert {(r.doc_id, r.line) for r in line_dedup.repeated_lines(frame(spark, texts)).collect()} == {(4, 0)}
 
@@ -142,6 +143,32 @@ def test_bands_find_similar_lines():
     found = 0
     for _ in range(400):
         line = "".join(rng.choice("abcdefghijklmnopqrst ") for _ in range(60))
-        keys = line_dedup.band_keys([line.encode(), (line[:30] + "#" + line[31:]).encode()])
+        keys = line_dedup.band_keys([line.encode(), (line[:30] + "#" + line[31:]).encode()], line_dedup.SHORT_SHINGLE)
         found += bool((keys[0] == keys[1]).any())
     assert found >= 390
+
+
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    # A template with other numbers, a chain in which only neighbours are similar, and lines that are similar to none.
+    rng = random.Random(7)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    lines = [f"your parcel number {i:04d} has left the depot and will arrive tomorrow" for i in range(0, 9000, 60)]
+    chain = [rng.choice(letters) for _ in range(80)]
+    for i in range(35):
+        chain[i] = "#"
+        lines.append("".join(chain))
+    lines += ["".join(rng.choice(letters) for _ in range(70)) for _ in range(15)]
+    contents = spark.createDataFrame([(line_dedup.line_hash(x.encode()), x.encode()) for x in lines], "hash long, content binary")
+    dealt = []
+    block_links = line_dedup._block_links
+    monkeypatch.setattr(line_dedup, "_block_links", lambda members, texts: dealt.append(members) or block_links(members, texts))
+
+    def parts(blocks):
+        groups = contents.selectExpr("1L AS name", "hash", f"{blocks}L AS blocks", "hash % 50 = 0 AS pivot")
+        rows = line_dedup._similar_lines(groups, contents).distinct().collect()
+        return sorted((r.node, r.component) for r in rows)
+
+    whole = parts(1)
+    assert len(whole) == 185 and len({c for _, c in whole}) == 2
+    assert parts(8) == whole and len(dealt) == 3
+    assert all(members.groupBy("name", "block").count().where("count > 70").isEmpty() for members in dealt[1:])

@@ -1,6 +1,7 @@
 """Keep one of all lines that are the same or nearly the same, across a corpus.
 
-Lines are compared as sets of four-byte shingles.  MinHash bands find
+Lines are compared as sets of shingles: of four bytes up to ``SHORT_LINE``
+bytes, of eight from ``LONG_LINE`` bytes on, and of either between them.  MinHash bands find
 candidates, the Jaccard similarity of whole lines decides, and union-find over
 the links that remain names the groups.
 """
@@ -20,12 +21,19 @@ from writerscope.llm.components import connected_components
 from writerscope.llm.texts import keyed_texts, packed, read_table, slices
 from writerscope.session import cut_lineage
 
-#: Short enough that a line of 40 bytes with one other character is still similar.
-SHINGLE_BYTES = 4
+#: With short shingles, a line of 40 bytes with one other character is still similar; in long lines they'd make too
+#: many candidates, and long shingles do the same from 79 bytes on.
+SHORT_SHINGLE, LONG_SHINGLE = 4, 8
+#: The lengths overlap by the factor ``SIMILARITY``, so similar lines always have one kind of shingle in common.
+LONG_LINE, SHORT_LINE = 80, 104
 SIMILARITY = 0.8
 #: Lines of similarity 0.8 share one of these bands in 98.5 % of cases, of 0.9 in 99.9 %.
 BANDS = 8
 ROWS_PER_BAND = 4
+#: Bytes of lines that one task compares with each other; larger groups are dealt into blocks.
+BLOCK_BYTES = 4_000_000
+#: Lines of a large group that every one of its blocks holds, so that near copies in different blocks are connected.
+PIVOTS = 20
 
 
 def normal_line(line: str) -> bytes:
@@ -36,20 +44,20 @@ def line_hash(line: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(line, digest_size=8).digest(), "little", signed=True)
 
 
-def _shingles(data: bytes) -> np.ndarray:
-    return np.lib.stride_tricks.as_strided(np.frombuffer(data, np.uint8)[:SHINGLE_BYTES].view(np.uint32),
-                                           (len(data) - SHINGLE_BYTES + 1,), (1,))
+def _shingles(data: bytes, width: int) -> np.ndarray:
+    return np.lib.stride_tricks.as_strided(np.frombuffer(data, np.uint8)[:width].view(f"u{width}"),
+                                           (len(data) - width + 1,), (1,))
 
 
-def band_keys(lines: list[bytes]) -> np.ndarray:
-    """A row of ``BANDS`` keys per line of at least ``SHINGLE_BYTES`` bytes."""
+def band_keys(lines: list[bytes], width: int) -> np.ndarray:
+    """A row of ``BANDS`` keys per line of at least ``width`` bytes; keys of short shingles are odd, others even."""
     ends = np.cumsum([len(x) for x in lines])
     starts = ends - [len(x) for x in lines]
-    shingles = _shingles(b"".join(lines) + bytes(1)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    shingles = _shingles(b"".join(lines) + bytes(1), width).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     value = (shingles >> np.uint64(32)).astype(np.uint32)
     step = ((shingles ^ (shingles >> np.uint64(29))) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     # Every other segment is what reaches over the end of a line.
-    cuts = np.stack([starts, ends - SHINGLE_BYTES + 1], axis=1).ravel()
+    cuts = np.stack([starts, ends - width + 1], axis=1).ravel()
     keys = np.zeros((len(lines), BANDS), np.uint64)
     for band in range(BANDS):
         for _ in range(ROWS_PER_BAND):
@@ -57,7 +65,7 @@ def band_keys(lines: list[bytes]) -> np.ndarray:
             keys[:, band] = (keys[:, band] ^ np.minimum.reduceat(value, cuts)[::2]) * np.uint64(0x165667B19E3779F9)
             keys[:, band] ^= keys[:, band] >> np.uint64(32)
         keys[:, band] += np.uint64(band)
-    return keys
+    return keys & ~np.uint64(1) | np.uint64(width == SHORT_SHINGLE)
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,44 +84,60 @@ def _banded(buckets: int):
         for _, strings in slices(batches):
             lines = {}
             for x in (normal_line(x) for t in strings for x in t.split("\n")):
-                if len(x) >= SHINGLE_BYTES and (h := line_hash(x)) not in seen:
+                if len(x) >= SHORT_SHINGLE and (h := line_hash(x)) not in seen:
                     seen.add(h)
                     lines[h] = x
             if not lines:
                 continue
-            keys = band_keys(list(lines.values())).ravel()
-            hashes = np.repeat(np.fromiter(lines, np.int64, len(lines)), BANDS)
+            short = [(h, x) for h, x in lines.items() if len(x) <= SHORT_LINE]
+            long = [(h, x) for h, x in lines.items() if len(x) >= LONG_LINE]
+            keys = np.concatenate([band_keys([x for _, x in some], width).ravel()
+                                   for some, width in ((short, SHORT_SHINGLE), (long, LONG_SHINGLE)) if some])
+            hashes = np.repeat(np.array([h for h, _ in short + long], np.int64), BANDS)
+            scales = np.repeat(np.array([len(x).bit_length() for _, x in short + long], np.uint8), BANDS)
             bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(bucket[order][starts]), packed(keys[order].astype(np.uint32), starts),
-                 packed(hashes[order], starts)], ["bucket", "bands", "hashes"])
+                 packed(hashes[order], starts), packed(scales[order], starts)], ["bucket", "bands", "hashes", "scales"])
 
     return run
 
 
-def _candidate_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Groups of different lines that share a band; a group found in several bands has one name."""
-    keys, hashes = [], []
-    for b in batches:
-        for k, band, h in zip(b.column("bucket").to_pylist(), b.column("bands").to_pylist(), b.column("hashes").to_pylist()):
-            keys.append(np.frombuffer(band, np.uint32).astype(np.uint64) | np.uint64(k << 32))
-            hashes.append(np.frombuffer(h, np.int64))
-    if not keys:
-        return
-    keys, hashes = np.concatenate(keys), np.concatenate(hashes)
-    order = np.lexsort((hashes, keys))
-    keys, hashes = keys[order], hashes[order]
-    new = np.ones(len(keys), bool)
-    new[1:] = (keys[1:] != keys[:-1]) | (hashes[1:] != hashes[:-1])
-    keys, hashes = keys[new], hashes[new]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    size = np.diff(np.append(starts, len(keys)))
-    mixed = (hashes.view(np.uint64) ^ (hashes.view(np.uint64) >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-    name = np.repeat(np.add.reduceat(mixed, starts).view(np.int64), size)
-    several = np.repeat(size > 1, size)
-    yield pa.RecordBatch.from_arrays([pa.array(name[several]), pa.array(hashes[several])], ["name", "hash"])
+def _candidate_groups(block_bytes: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Groups of different lines that share a band; a group found in several bands has one name.
+
+        ``blocks`` is the number of blocks that a group needs, from the lines' lengths rounded up to powers of two.
+        """
+        keys, hashes, scales = [], [], []
+        for b in batches:
+            for k, band, h, scale in zip(*(b.column(c).to_pylist() for c in ("bucket", "bands", "hashes", "scales"))):
+                keys.append(np.frombuffer(band, np.uint32).astype(np.uint64) | np.uint64(k << 32))
+                hashes.append(np.frombuffer(h, np.int64))
+                scales.append(np.frombuffer(scale, np.uint8))
+        if not keys:
+            return
+        keys, hashes, scales = np.concatenate(keys), np.concatenate(hashes), np.concatenate(scales)
+        order = np.lexsort((hashes, keys))
+        keys, hashes, scales = keys[order], hashes[order], scales[order]
+        new = np.ones(len(keys), bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (hashes[1:] != hashes[:-1])
+        keys, hashes, scales = keys[new], hashes[new], scales[new]
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        size = np.diff(np.append(starts, len(keys)))
+        mixed = (hashes.view(np.uint64) ^ (hashes.view(np.uint64) >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+        # Names are odd or even as the keys are.
+        name = np.add.reduceat(mixed, starts) & ~np.uint64(1) | keys[starts] & np.uint64(1)
+        name = np.repeat(name.view(np.int64), size)
+        blocks = np.repeat(-(-np.add.reduceat(np.int64(1) << scales.astype(np.int64), starts) // block_bytes), size)
+        pivot = np.arange(len(keys)) - np.repeat(starts, size) < PIVOTS
+        several = np.repeat(size > 1, size)
+        yield pa.RecordBatch.from_arrays([pa.array(c[several]) for c in (name, hashes, blocks, pivot)],
+                                         ["name", "hash", "blocks", "pivot"])
+
+    return run
 
 
 def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,13 +148,13 @@ def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                           pa.array([r[1] for r in rows], pa.binary())], ["hash", "content"])
 
 
-def similar_links(hashes: np.ndarray, lines: list[bytes]) -> list[tuple[int, int]]:
+def similar_links(hashes: np.ndarray, lines: list[bytes], width: int) -> list[tuple[int, int]]:
     """Links that connect exactly the lines reachable over pairs of similarity ``SIMILARITY`` or more.
 
     A line that has been reached is not compared again, so a group of many
     near copies costs little more than its size.
     """
-    sets = [np.unique(_shingles(x)) for x in lines]
+    sets = [np.unique(_shingles(x, width)) for x in lines]
     left, queue, links = np.arange(1, len(lines)), [0], []
     size = np.array([len(s) for s in sets])
     while len(left):
@@ -149,21 +173,58 @@ def similar_links(hashes: np.ndarray, lines: list[bytes]) -> list[tuple[int, int
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links inside each group; rows come sorted by group."""
-    def linked(hashes, lines):
-        links = similar_links(np.array(hashes, np.int64), lines)
+    """Links inside each block of a group; rows come sorted by group and block."""
+    def linked(group, hashes, lines):
+        links = similar_links(np.array(hashes, np.int64), lines, SHORT_SHINGLE if group[0] % 2 else LONG_SHINGLE) if lines else []
         if links:
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     group, hashes, lines = None, [], []
     for b in batches:
-        for name, h, content in zip(*(b.column(c).to_pylist() for c in ("name", "hash", "content"))):
-            if name != group:
-                yield from linked(hashes, lines)
-                group, hashes, lines = name, [], []
+        for name, block, h, content in zip(*(b.column(c).to_pylist() for c in ("name", "block", "hash", "content"))):
+            if (name, block) != group:
+                yield from linked(group, hashes, lines)
+                group, hashes, lines = (name, block), [], []
             hashes.append(h)
             lines.append(content)
-    yield from linked(hashes, lines)
+    yield from linked(group, hashes, lines)
+
+
+def _block_links(members: DataFrame, contents: DataFrame) -> DataFrame:
+    """Links among the lines of each ``block`` of a group; ``members`` holds ``name``, ``block`` and ``hash``."""
+    return (members.join(contents, "hash").repartition("name", "block").sortWithinPartitions("name", "block", "hash")
+            .mapInArrow(_verified, "a long, b long"))
+
+
+def _similar_lines(groups: DataFrame, contents: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of every line that is similar to another one of its group.
+
+    The blocks of a large group are compared each by itself first.  Most near
+    copies are then connected through the pivots, and only lines outside the
+    group's largest component are held against all of its blocks.
+    """
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    own = F.pmod("hash", "blocks")
+    first = groups.select("name", "hash", F.explode(F.when(F.col("pivot"), every).otherwise(F.array(own))).alias("block"))
+    components = connected_components(_block_links(first, contents))
+    large = groups.where("blocks > 1")
+    if large.isEmpty():
+        return components
+    parts = cut_lineage(large.join(components, F.col("hash") == F.col("node"), "left").select(
+        "name", "hash", "blocks", F.coalesce("component", "hash").alias("part")))
+    main = cut_lineage(parts.groupBy("name", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("name")
+            .agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.sum("n").alias("lines"), F.max("n").alias("most"))
+            .where("lines > most"))
+    if main.isEmpty():
+        return components
+    # The lines outside the largest part fill ``others`` blocks; each of these meets each block of the group.
+    others = F.ceil(F.col("blocks") * (F.col("lines") - F.col("most")) / F.col("lines"))
+    dealt = parts.join(main, "name").withColumn("others", others)
+    facing = F.transform(F.sequence(F.lit(0).cast("long"), F.col("others") - 1), lambda i: own * F.col("others") + i)
+    outside = F.transform(every, lambda i: i * F.col("others") + F.pmod(F.xxhash64("hash"), F.col("others")))
+    second = dealt.select("name", "hash", F.explode(F.when(F.col("part") == F.col("main"), facing).otherwise(
+        F.array_union(facing, outside))).alias("block"))
+    return connected_components(_block_links(second, contents).union(components.select("node", "component")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -177,15 +238,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     texts = keyed_texts(docs)
     occurrences = cut_lineage(texts.mapInArrow(_occurrences, "doc_id long, line int, hash long"))
     groups = cut_lineage(
-        texts.mapInArrow(_banded(buckets), "bucket int, bands binary, hashes binary")
-        .repartitionById(buckets, F.col("bucket")).mapInArrow(_candidate_groups, "name long, hash long").distinct())
+        texts.mapInArrow(_banded(buckets), "bucket int, bands binary, hashes binary, scales binary")
+        .repartitionById(buckets, F.col("bucket"))
+        .mapInArrow(_candidate_groups(BLOCK_BYTES), "name long, hash long, blocks long, pivot boolean").distinct())
     wanted = (groups.select("hash").distinct().join(
         occurrences.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("at")), "hash")
         .groupBy("at.doc_id").agg(F.collect_list(F.struct("at.line", "hash")).alias("wanted")))
     contents = texts.join(wanted, "doc_id").mapInArrow(_wanted_lines, "hash long, content binary")
-    links = (groups.join(contents, "hash").repartition("name").sortWithinPartitions("name", "hash")
-             .mapInArrow(_verified, "a long, b long"))
-    components = connected_components(links)
+    components = _similar_lines(groups, contents)
     named = occurrences.join(components, F.col("hash") == F.col("node"), "left").select(
         "doc_id", "line", F.coalesce("component", "hash").alias("group"))
     first = named.groupBy("group").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
