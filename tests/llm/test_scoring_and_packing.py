@@ -76,6 +76,14 @@ def test_reordered_and_interrupted_benchmark_items_are_found(spark):
     assert decontamination.leaked_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_long_run_of_a_longer_item_is_a_leak(spark):
+    item = [f"word{i}" for i in range(200)]
+    texts = ["Before " + " ".join(item[50:63]) + " after", "Before " + " ".join(item[50:62]) + " after"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.leaked_items(docs, benchmark).collect()] == [(0, 7, 13 / 200)]
+
+
 def test_licences_in_other_spelling(spark):
     isc = next(t for name, t in licenses.KNOWN_LICENSES if name == "ISC")
     texts = ["Copyright (c) 2020 Somebody\n" + isc.replace("\n", "  ").upper(), "Hello\n licensed under the apache licence version 2.0",

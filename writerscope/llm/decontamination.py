@@ -3,7 +3,7 @@
 A seed is a run of ``MIN_MATCH`` words that a document shares with a benchmark
 item.  For every pair with a seed, the longest shared runs are marked one
 after the other without overlap, so a passage is found in whatever order its
-parts stand.  The share of the item's words that is marked decides.
+parts stand.  The share of the item's words that is marked decides, or one long run.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from writerscope.llm.texts import keyed_texts, read_table, slices
 MIN_MATCH = 5
 #: Share of an item's words that must be found in a document for the item to count as leaked.
 MIN_COVERAGE = 0.5
+#: A shared run of so many words is a leak, however small its share of the item.
+LONG_RUN = 13
 #: Benchmark characters that travel to the tasks at once; larger benchmarks take several passes.
 BLOCK_CHARS = 8_000_000
 
@@ -67,11 +69,11 @@ def _shared_runs(item, text, hashes, free, length: int) -> list[tuple[int, int]]
             if (item[i:i + length] == text[j:j + length]).all()]
 
 
-def tiled_words(item: np.ndarray, text: np.ndarray, shortest: int) -> int:
-    """How many tokens of ``item`` greedy string tiling covers with runs from ``text``."""
+def tiled_words(item: np.ndarray, text: np.ndarray, shortest: int) -> tuple[int, int]:
+    """How many tokens of ``item`` greedy string tiling covers with runs from ``text``, and the longest run."""
     free = np.ones(len(item), bool), np.ones(len(text), bool)
     hashes = RunningHashes(item), RunningHashes(text)
-    longest = min(len(item), len(text))
+    longest, first = min(len(item), len(text)), 0
     while longest >= shortest:
         # If a run is shared, so are all shorter parts of it: the greatest length is found by halving.
         low, high = shortest - 1, longest
@@ -82,10 +84,12 @@ def tiled_words(item: np.ndarray, text: np.ndarray, shortest: int) -> int:
             else:
                 high = middle - 1
         longest = low
+        if low >= shortest:
+            first = first or low
         for i, j in _shared_runs(item, text, hashes, free, low) if low >= shortest else []:
             if free[0][i:i + low].all() and free[1][j:j + low].all():
                 free[0][i:i + low] = free[1][j:j + low] = False
-    return int(np.count_nonzero(~free[0]))
+    return int(np.count_nonzero(~free[0])), first
 
 
 class Benchmark:
@@ -132,9 +136,9 @@ def _leaks(benchmark: Benchmark, min_coverage: float):
             for text, k in sorted(benchmark.near(tokens, bounds)):
                 item_id, item = benchmark.items[k]
                 own = np.array(texts[text], np.int64)
-                covered = tiled_words(item, own, min(MIN_MATCH, len(item))) / len(item)
-                if covered >= min_coverage:
-                    found.append((ids[text], item_id, covered))
+                covered, run_length = tiled_words(item, own, min(MIN_MATCH, len(item)))
+                if covered >= min_coverage * len(item) or run_length >= LONG_RUN:
+                    found.append((ids[text], item_id, covered / len(item)))
             columns = zip(*found) if found else ([], [], [])
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                 columns, (pa.int64(), pa.int64(), pa.float64()))], ["doc_id", "item_id", "coverage"])
@@ -145,6 +149,7 @@ def _leaks(benchmark: Benchmark, min_coverage: float):
 def leaked_items(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """``doc_id``, ``item_id`` and ``coverage`` of every benchmark item found in a document.
 
+    An item counts as found from ``min_coverage`` of its words or a run of ``LONG_RUN`` words.
     Case, punctuation and spacing don't matter.  Texts and items that are NULL
     or have no words match nothing.  ``benchmark`` (``item_id``, ``text``) is sent to the
     tasks in blocks of bounded size, and each block is held against all documents.
