@@ -2,6 +2,7 @@
 
 import os
 import random
+import textwrap
 import zlib
 
 import numpy as np
@@ -94,6 +95,17 @@ def test_licences_in_other_spelling(spark):
     assert got == {(0, "ISC"), (1, "Apache-2.0")}
 
 
+def test_licence_texts_in_any_layout(spark):
+    texts = {name: text for name, text in licenses.KNOWN_LICENSES if name in ("MIT", "ISC") and len(text) > 200}
+    heads = ["", "{} License\n\nCopyright (c) 2020 Somebody\n\n", "Copyright Somebody\n", "© 2020 Somebody\n"]
+    rows = [(name, head.format(name) + textwrap.fill(" ".join(text.split()), width))
+            for name, text in texts.items() for width in (60, 70, 76, 78, 79, 80, 100, 10_000) for head in heads]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    known = spark.createDataFrame(licenses.KNOWN_LICENSES, "license string, text string")
+    got = {(r.doc_id, r.license) for r in licenses.license_matches(docs, known).where("whole_text").collect()}
+    assert got == {(i, name) for i, (name, _) in enumerate(rows)}
+
+
 def test_forest_learns_false_alarms(spark):
     # Made-up keys: hexadecimal values after "token" are secrets, order numbers are not.
     rng = random.Random(0)

@@ -40,13 +40,26 @@ THIS SOFTWARE."""),
 SPELLINGS = [("licence", "license"), ("sub license", "sublicense"), ("non infringement", "noninfringement"),
              ("creative commons", "cc"), ("v 2 0", "version 2 0"), ("v 3", "version 3")]
 
+#: Copyright notices, as against lines of a licence that begin with the word.
+NOTICE = r"^((copyright |c )+[0-9]{4}\b|(copyright )+c )"
+#: Lines above a licence that aren't part of it: its title, holders without a year, and reserved rights.
+HEADING = (r"^((the )?(mit|isc) license( mit| isc)?|all rights reserved"
+           r"|copyright (?!(holders?|notices?|owners?|licenses?|laws?|and|or)\b).*)$")
+
 
 def canonical_lines(text: Column) -> Column:
     """The lines of a text without case, punctuation, spacing and copyright notices, in one spelling."""
-    words = F.regexp_replace(F.replace(F.lower(text), F.lit("©"), F.lit("copyright ")), r"[^\p{L}\p{N}\n]+", " ")
+    words = F.regexp_replace(F.replace(F.lower(text), F.lit("©"), F.lit("copyright c ")), r"[^\p{L}\p{N}\n]+", " ")
     for old, new in SPELLINGS:
         words = F.replace(words, F.lit(old), F.lit(new))
-    return F.filter(F.transform(F.split(words, "\n"), lambda line: F.trim(line)), lambda line: ~line.rlike("^(copyright|c [0-9])"))
+    return F.filter(F.transform(F.split(words, "\n"), lambda line: F.trim(line)), lambda line: ~line.rlike(NOTICE))
+
+
+def _whole(lines: Column) -> Column:
+    """A text as one line, without the title and holders above it; where its lines break doesn't matter."""
+    filled = F.filter(lines, lambda line: line != "")
+    start = F.array_position(F.transform(filled, lambda line: line.rlike(HEADING)), False).cast("int")
+    return F.array_join(F.slice(filled, F.greatest(start, F.lit(1)), F.size(filled)), " ")
 
 
 def _digest(words: Column) -> Column:
@@ -60,13 +73,10 @@ def license_matches(docs: DataFrame, known: DataFrame) -> DataFrame:
     line is a whole text.  ``known`` holds ``license`` and ``text``; several
     texts may name one licence.  NULL and blank texts match nothing.
     """
-    def whole(lines: Column) -> Column:
-        return F.trim(F.regexp_replace(F.array_join(lines, " "), " +", " "))
-
-    digests = known.select("license", _digest(whole(canonical_lines(F.col("text")))).alias("digest")).where(
+    digests = known.select("license", _digest(_whole(canonical_lines(F.col("text")))).alias("digest")).where(
         "digest IS NOT NULL").distinct()
     lines = keyed_texts(docs).select("doc_id", canonical_lines(F.col("text")).alias("lines"))
-    texts = lines.select("doc_id", F.posexplode(F.concat(F.array(whole(F.col("lines"))), "lines")).alias("place", "words"))
+    texts = lines.select("doc_id", F.posexplode(F.concat(F.array(_whole(F.col("lines"))), "lines")).alias("place", "words"))
     return (texts.select("doc_id", (F.col("place") == 0).alias("whole_text"), _digest(F.col("words")).alias("digest"))
             .join(digests, "digest").select("doc_id", "license", "whole_text"))
 
