@@ -94,14 +94,33 @@ def value_rank_tables(df: DataFrame, columns: Sequence[str], buckets: int | None
         "pct_rank", F.col("avg_rank") / F.col("n")))
 
 
-def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict:
-    """The median of each column's non-null values (None without any), from
-    distributed value counts: no task holds all values of a column."""
-    table = value_rank_tables(df, columns)
-    middle = [F.max(F.when((F.col("below") < k) & (k <= F.col("below") + F.col("ties")), F.col("value")))
+#: Ranks in the sketches that bracket medians are off by at most one part in this many.
+SKETCH_ACCURACY = 10_000
+
+
+def exact_medians(df: DataFrame, columns: Sequence[str], margin: float = 2 / SKETCH_ACCURACY) -> dict:
+    """The median of each column's non-null values (None without any).
+
+    A sketch brackets the middle of every column, ``margin`` of its rows to
+    either side, and only the values inside the bracket are then counted one
+    by one.  No column is sorted or shuffled as a whole.
+    """
+    items = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(f"`{c}`").cast("double").alias("value")) for c in columns])
+    values = df.select(F.inline(items)).where("value IS NOT NULL")
+    # One row per column.
+    brackets = values.groupBy("measure").agg(
+        F.count("*").alias("n"),
+        F.percentile_approx("value", [max(0.5 - margin, 0.0), min(0.5 + margin, 1.0)], SKETCH_ACCURACY).alias("bracket"))
+    # Everything below the bracket counts as one value, NULL.
+    counts = (values.join(F.broadcast(brackets), "measure").where(F.col("value") <= F.col("bracket")[1])
+              .groupBy("measure", "n", F.when(F.col("value") >= F.col("bracket")[0], F.col("value")).alias("value"))
+              .agg(F.count("*").alias("ties")))
+    upto = F.sum("ties").over(Window.partitionBy("measure").orderBy(F.col("value").asc_nulls_first()))
+    middle = [F.max(F.when((k <= F.col("upto")) & (k > F.col("upto") - F.col("ties")), F.col("value")))
               for k in (F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1)]
-    found = table.groupBy("measure").agg(((middle[0] + middle[1]) / 2).alias("median")).collect()
-    return dict.fromkeys(columns) | {r["measure"]: r["median"] for r in found}
+    found = dict(counts.withColumn("upto", upto).groupBy("measure").agg((middle[0] + middle[1]) / 2).collect())
+    missed = [c for c, median in found.items() if median is None]
+    return dict.fromkeys(columns) | found | (exact_medians(df, missed, margin * 100) if missed else {})
 
 
 def grouped_percentiles(df: DataFrame, group: str, value_col: str, fractions: Sequence[float]) -> DataFrame:
