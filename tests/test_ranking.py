@@ -101,12 +101,13 @@ def test_percentile_ranks_of_several_columns_keep_every_row(spark):
     assert got == {"A": (0.375, pytest.approx(1 / 3)), "B": (0.375, None), "C": (0.75, 1.0), None: (1.0, pytest.approx(2 / 3))}
 
 
-def test_exact_medians_do_not_depend_on_the_sketch(spark):
-    """Ties, gaps and negative values; a bracket around nothing has to be widened until it holds the middle."""
+def test_exact_medians_do_not_depend_on_the_sketch(spark, monkeypatch):
+    """Ties, gaps and negative values; a coarse sketch misses the middle, and its bracket has to be widened."""
     rng = random.Random(4)
     columns = {"even": [rng.gauss(0, 1) for _ in range(3000)], "ties": [rng.choice([0.0, 1.0, 5.0]) for _ in range(3000)],
                "gaps": [rng.choice([None, None, rng.random()]) for _ in range(3000)], "two": [-1.0, 1.0] * 1500}
     df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns)).repartition(3)
     want = {c: statistics.median(v for v in values if v is not None) for c, values in columns.items()}
     assert ranking.exact_medians(df, list(columns)) == want
-    assert ranking.exact_medians(df, list(columns), margin=-0.2) == want
+    monkeypatch.setattr(ranking, "SKETCH_ACCURACY", 20)
+    assert ranking.exact_medians(df, list(columns), margin=1e-6) == want
