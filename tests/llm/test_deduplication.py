@@ -118,6 +118,25 @@ def test_repeated_passages(spark, seed):
     assert {r.doc_id: (r.n_bytes, bytes(r.kept), r.n_spans) for r in got} == expected
 
 
+def test_repeated_passages_with_repeated_rows_and_ids(spark):
+    """Rows come twice, and several texts share an id: they take nothing from each other, only from smaller ids."""
+    rng = random.Random(5)
+    rows = [(i // 3, t) for i, t in enumerate(make_texts(5, 90))]
+    rows += rng.sample(rows, 30)
+    first, expected = {}, []
+    for i, t in rows:
+        data = (t or "").encode()
+        for p in range(len(data) - 49):
+            first[data[p:p + 50]] = min(i, first.get(data[p:p + 50], i))
+    for i, t in rows:
+        data = (t or "").encode()
+        covered = {q for p in range(len(data) - 49) if first[data[p:p + 50]] < i for q in range(p, p + 50)}
+        expected.append((i, len(data), bytes(x for p, x in enumerate(data) if p not in covered)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS key", "2 AS found").repartition(4)
+    got = [(r.doc_id, r.n_bytes, bytes(r.kept)) for r in substring_dedup.remove_repeated_passages(docs).collect()]
+    assert sorted(got) == sorted(expected)
+
+
 def test_lines_repeat_exactly_or_nearly(spark):
     line = "the quick brown fox jumps over the lazy dog while nobody in the village is watching it"
     texts = [f"{line}\nunique opening of the first text", f"something new here\n\n{line.upper()}  ",

@@ -123,3 +123,11 @@ def test_token_ids_equal_those_of_the_tokenizer_file():
     encoding = packing.load_encoding(default_vocabulary())
     for text in ("a  <|endoftext|>  b\n\nc", "<|endoftext|>" * 2, "I'LL don't  12² กำ\r\n\t x", "", "\x1c\x85 ᠎"):
         assert encoding.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("text", [" " * 2_000_000, "a" + "\n" * 2_000_000 + "b c", "x" * 2_000_000,
+                                  "one " + " \u3000\t" * 60_000 + " two" + " " * 150_000 + "\n"],
+                         ids=["spaces", "line breaks", "letters", "mixed"])
+def test_long_runs_of_one_kind_have_the_ids_of_the_tokenizer_file(text):
+    tokenizer = Tokenizer.from_file(default_vocabulary().replace(".tiktoken", ".json"))
+    assert packing.Encoder(default_vocabulary()).encode(text) == tokenizer.encode(text, add_special_tokens=False).ids

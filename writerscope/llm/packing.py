@@ -11,6 +11,7 @@ for their length in order.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -42,14 +43,36 @@ END_OF_TEXT = "<|endoftext|>"
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
 
 
-def load_encoding(path: str) -> tiktoken.Encoding:
+#: Runs of white space as long as this exceed the stack of the tokenizer's pattern matching.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
+
+def load_encoding(path: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The tokenizer of a rank file: one base64 token and its id per line."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+    return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks,
                              special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
 
 
+class Encoder:
+    """Token ids of texts of any length and content."""
+
+    def __init__(self, path: str):
+        self._path, self._encoding, self._unsplit = path, load_encoding(path), None
+
+    def encode(self, text: str) -> list[int]:
+        ids, start = [], 0
+        for run in LONG_SPACE.finditer(text) if len(text) >= 100_000 else ():
+            # White space is merged as a whole, but for the last character before a word.
+            end = run.end() - (run.end() < len(text))
+            self._unsplit = self._unsplit or load_encoding(self._path, r"(?s).+")
+            ids += self._encoding.encode(text[start:run.start()], allowed_special="all")
+            ids += self._unsplit.encode(text[run.start():end])
+            start = end
+        return ids + self._encoding.encode(text[start:], allowed_special="all")
+
+
 def piece_bounds(n: int, size: int) -> list[tuple[int, int]]:
     """Starts and ends of a document's pieces; only the first may be shorter than ``size``."""
     first = n % size or size
@@ -65,11 +88,11 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int, with_ids: bool = F
     name = vocabulary.rsplit("/", 1)[-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, seen, task = load_encoding(SparkFiles.get(name)), Counter(), TaskContext.get().partitionId()
+        encoder, seen, task = Encoder(SparkFiles.get(name)), Counter(), TaskContext.get().partitionId()
         for part, strings in slices(batches):
             rows, pieces = [], []
             for doc_id, text in zip(part.column("doc_id").to_pylist(), strings):
-                ids = np.array([*encoding.encode(text, allowed_special="all"), END_ID], "<u4")
+                ids = np.array([*encoder.encode(text), END_ID], "<u4")
                 for i, (a, b) in enumerate(piece_bounds(len(ids), size)):
                     rows.append((doc_id, i, a, b - a, zlib.crc32(ids[a:b]), task, seen[b - a]))
                     seen[b - a] += 1

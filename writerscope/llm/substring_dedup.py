@@ -24,12 +24,17 @@ TEXTS_PER_RANGE = 20
 LEADS_PER_TEXT = 8
 
 
-def _by_document(docs: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(docs, kind="stable")
-    docs = docs[order]
-    starts = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1))
-    return pa.RecordBatch.from_arrays([pa.array(docs[starts]), packed(values[order].ravel(), starts * (
-        values.size // max(len(values), 1)))], ["doc_id", "found"])
+def _by_text(keys: np.ndarray, values: np.ndarray, *ids: np.ndarray) -> pa.RecordBatch:
+    """The values of each key together, with the ``doc_id`` if given; texts of different documents may share a key then."""
+    order = np.lexsort([keys, *ids])
+    changed = np.zeros(len(keys), bool)
+    changed[:1] = True
+    for column in (keys, *ids):
+        changed[1:] |= column[order[1:]] != column[order[:-1]]
+    starts = np.flatnonzero(changed)
+    found = packed(values[order].ravel(), starts * (values.size // max(len(values), 1)))
+    return pa.RecordBatch.from_arrays([pa.array(keys[order[starts]]), found, *[pa.array(i[order[starts]]) for i in ids]],
+                                      ["key", "found", "doc_id"][:2 + len(ids)])
 
 
 def _anchor_lists(buckets: int):
@@ -40,30 +45,30 @@ def _anchor_lists(buckets: int):
             bucket = ((anchors.hash >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint16 if buckets < 65536 else int)
             order = np.argsort(bucket, kind="stable")
             bucket = bucket[order].astype(np.int32)
-            ids = part.column("doc_id").to_numpy()[anchors.text[order]]
+            keys = part.column("key").to_numpy()[anchors.text[order]]
             starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-            yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), packed(ids, starts),
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), packed(keys, starts),
                                               packed(anchors.hash[order].astype(np.uint32), starts)],
-                                             ["bucket", "ids", "hashes"])
+                                             ["bucket", "keys", "hashes"])
 
     return run
 
 
 def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document, the anchor hashes that another document has as well."""
-    ids, hashes = [], []
+    """Per text, the anchor hashes that another text has as well."""
+    keys, hashes = [], []
     for b in batches:
-        for k, i, h in zip(b.column("bucket").to_pylist(), b.column("ids").to_pylist(), b.column("hashes").to_pylist()):
-            ids.append(np.frombuffer(i, np.int64))
-            hashes.append(np.frombuffer(h, np.uint32).astype(np.uint64) | np.uint64(k << 32))
-    if not sum(map(len, ids)):
+        for bucket, k, h in zip(*(b.column(c).to_pylist() for c in ("bucket", "keys", "hashes"))):
+            keys.append(np.frombuffer(k, np.int64))
+            hashes.append(np.frombuffer(h, np.uint32).astype(np.uint64) | np.uint64(bucket << 32))
+    if not sum(map(len, keys)):
         return
-    ids, hashes = np.concatenate(ids), np.concatenate(hashes)
+    keys, hashes = np.concatenate(keys), np.concatenate(hashes)
     order = np.argsort(hashes)
-    ids, hashes = ids[order], hashes[order]
+    keys, hashes = keys[order], hashes[order]
     new = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-    several = np.repeat(np.minimum.reduceat(ids, new) != np.maximum.reduceat(ids, new), np.diff(np.append(new, len(ids))))
-    yield _by_document(ids[several], hashes[several].astype(np.uint32))
+    several = np.repeat(np.minimum.reduceat(keys, new) != np.maximum.reduceat(keys, new), np.diff(np.append(new, len(keys))))
+    yield _by_text(keys[several], hashes[several].astype(np.uint32))
 
 
 def _leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +87,7 @@ def _splitters(texts: DataFrame, rows: int, ranges: int) -> np.ndarray:
     return np.unique(leads[len(leads) * np.arange(1, ranges) // ranges]) if len(leads) else leads
 
 
-SUFFIX_COLUMNS = "range int, doc_id long, passage binary, anchor int, places binary"
+SUFFIX_COLUMNS = "range int, doc_id long, key long, passage binary, anchor int, places binary"
 
 
 def _suffixes(splitters: np.ndarray, ranges: int):
@@ -95,11 +100,12 @@ def _ranged_suffixes(batches: Iterator[pa.RecordBatch], splitters: np.ndarray, r
     Passages that repeat inside a slice are settled there: a later document's
     copy is reported as found (``passage`` is NULL and ``places`` holds string
     starts), and only the first document's copy goes on.  A passage with very
-    many copies thus arrives once per slice.
+    many copies thus arrives once per slice.  Texts with the same id never
+    settle each other.
     """
     for part, texts in slices(batches):
         order = np.argsort(part.column("doc_id").to_numpy(), kind="stable")
-        doc_ids = part.column("doc_id").to_numpy()[order]
+        ids, text_keys = (part.column(c).to_numpy()[order].tolist() for c in ("doc_id", "key"))
         shared = part.column("found").to_pylist()
         joined, starts, anchors = find_anchors([texts[i] for i in order])
         low = anchors.hash.astype(np.uint32)
@@ -113,22 +119,23 @@ def _ranged_suffixes(batches: Iterator[pa.RecordBatch], splitters: np.ndarray, r
         for text, first, last, at in zip(*(c[wanted].tolist() for c in columns)):
             passage, start = joined[first:last + MATCH_BYTES], int(starts[text])
             seen = first_seen.get((passage, at - first))
-            if seen is None:
-                first_seen[passage, at - first] = row = (text, passage, at - first, [at - start])
-                rows.append(row)
-            elif seen[0] == text:
+            if seen is not None and seen[0] == text:
                 seen[3].append(at - start)
-            else:
+            elif seen is not None and ids[seen[0]] < ids[text]:
                 settled.setdefault(text, []).extend((first - start, last - start))
-        ids = doc_ids.tolist()
+            else:
+                row = (text, passage, at - first, [at - start])
+                first_seen[passage, at - first] = row
+                rows.append(row)
         leads = np.array([p[a:a + GRAM_BYTES] for _, p, a, _ in rows], f"S{GRAM_BYTES}")
         at = np.append(np.searchsorted(splitters, leads, side="right"), [ids[t] % ranges for t in settled])
+        texts_of = [*(r[0] for r in rows), *settled]
         yield pa.RecordBatch.from_arrays([
-            pa.array(at.astype(np.int32)), pa.array([ids[r[0]] for r in rows] + [ids[t] for t in settled], pa.int64()),
+            pa.array(at.astype(np.int32)), *[pa.array([c[t] for t in texts_of], pa.int64()) for c in (ids, text_keys)],
             pa.array([r[1] for r in rows] + [None] * len(settled), pa.binary()),
             pa.array([r[2] for r in rows] + [0] * len(settled), pa.int32()),
             pa.array([np.array(v, np.int32).tobytes() for v in [*(r[3] for r in rows), *settled.values()]], pa.binary()),
-        ], ["range", "doc_id", "passage", "anchor", "places"])
+        ], ["range", "doc_id", "key", "passage", "anchor", "places"])
 
 
 def _seen_earlier(doc_ids: np.ndarray, passages: list[bytes], anchor: np.ndarray) -> np.ndarray:
@@ -162,32 +169,32 @@ def _seen_earlier(doc_ids: np.ndarray, passages: list[bytes], anchor: np.ndarray
     return mask
 
 
-def _runs(doc_ids: np.ndarray, mask: np.ndarray, places: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Documents and (first, last) string starts of the runs of set bits, for every place of a passage."""
-    docs, runs = [np.empty(0, np.int64)], [np.empty((0, 2), np.int32)]
+def _runs(mask: np.ndarray, places: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Passages and (first, last) string starts of the runs of set bits, for every place of a passage."""
+    of, runs = [np.empty(0, np.int64)], [np.empty((0, 2), np.int32)]
     counts = np.array([len(p) // 4 for p in places], np.int64)
     at = np.frombuffer(b"".join(places), np.int32)
-    ids, bits = np.repeat(doc_ids, counts), np.repeat(mask, counts)
+    passage, bits = np.repeat(np.arange(len(mask)), counts), np.repeat(mask, counts)
     while len(open_ := np.flatnonzero(bits)):
-        ids, bits, at = ids[open_], bits[open_], at[open_]
+        passage, bits, at = passage[open_], bits[open_], at[open_]
         low = bits & -bits
         end = (bits + low) & ~bits  # the first clear bit above the lowest run
         end &= -end
         o1, o2 = np.bitwise_count(low - 1), np.bitwise_count(end - 1) - 1
-        docs.append(ids)
+        of.append(passage)
         runs.append(np.stack([at - o2, at - o1], axis=1).astype(np.int32))
         bits = bits & ~(end - 1)
-    return np.concatenate(docs), np.concatenate(runs)
+    return np.concatenate(of), np.concatenate(runs)
 
 
 def _compare_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document, (first, last) starts of strings that a smaller document has."""
+    """Per text, (first, last) starts of strings that a smaller document has."""
     kept = []
     for b in batches:
         known = b.column("passage").is_null()
         done = b.filter(known)
         if len(done):
-            yield pa.RecordBatch.from_arrays([done.column("doc_id"), done.column("places")], ["doc_id", "found"])
+            yield pa.RecordBatch.from_arrays([done.column(c) for c in ("key", "places", "doc_id")], ["key", "found", "doc_id"])
         kept.append(b.filter(b.column("passage").is_valid()))
     table = pa.Table.from_batches(kept) if kept else []
     if len(table):
@@ -196,7 +203,8 @@ def _compare_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         mask = _seen_earlier(doc_ids, table.column("passage").to_pylist(),
                              table.column("anchor").to_numpy().astype(np.int64))
         found = np.flatnonzero(mask)
-        yield _by_document(*_runs(doc_ids[found], mask[found], table.column("places").take(found).to_pylist()))
+        passage, runs = _runs(mask[found], table.column("places").take(found).to_pylist())
+        yield _by_text(table.column("key").to_numpy()[found][passage], runs, doc_ids[found][passage])
 
 
 def _cut(text: bytes, found: list[bytes]) -> tuple[bytes, int]:
@@ -228,24 +236,27 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Returns one row per document: ``doc_id``, ``n_bytes`` of the input,
     ``kept`` (the remaining bytes, which may end inside a character) and
     ``n_spans`` removed.  NULL texts count as empty; texts under 50 bytes stay;
-    rows without an id are left out.
+    rows without an id are left out.  Rows with the same id, equal or not,
+    never take anything from each other.
     """
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = keyed_texts(docs).where("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = keyed_texts(docs).where("doc_id IS NOT NULL").select(
+        "doc_id", F.xxhash64("doc_id", "text").alias("key"), F.col("text").cast("binary").alias("text"))
     splitters = _splitters(texts, docs.count(), ranges)
     # Every join below reads the same shuffled texts.
-    placed = texts.repartition(ranges, "doc_id")
+    placed = texts.repartition(ranges, "key")
     # Later copies of a whole text hold nothing that the first one lacks.
-    originals = placed.groupBy(F.sha2("text", 256)).agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    originals = placed.groupBy(F.sha2("text", 256)).agg(F.min_by("key", "doc_id").alias("key")).select("key").distinct()
     # (A semi join would be pushed below the shuffle, which then runs twice.)
-    shared = (placed.join(originals, "doc_id")
-              .mapInArrow(_anchor_lists(ranges), "bucket int, ids binary, hashes binary")
-              .repartitionById(ranges, F.col("bucket")).mapInArrow(_shared_anchors, "doc_id long, found binary"))
-    suffixes = (placed.join(shared.groupBy("doc_id").agg(F.collect_list("found").alias("found")), "doc_id")
+    shared = (placed.join(originals, "key")
+              .mapInArrow(_anchor_lists(ranges), "bucket int, keys binary, hashes binary")
+              .repartitionById(ranges, F.col("bucket")).mapInArrow(_shared_anchors, "key long, found binary"))
+    suffixes = (placed.join(shared.groupBy("key").agg(F.collect_list("found").alias("found")), "key")
                 .mapInArrow(_suffixes(splitters, ranges), SUFFIX_COLUMNS))
-    found = suffixes.repartitionById(ranges, F.col("range")).mapInArrow(_compare_suffixes, "doc_id long, found binary")
-    return (placed.join(originals.withColumn("original", F.lit(True)), "doc_id", "left")
-            .join(found.groupBy("doc_id").agg(F.collect_list("found").alias("found")), "doc_id", "left")
+    found = (suffixes.repartitionById(ranges, F.col("range"))
+             .mapInArrow(_compare_suffixes, "key long, found binary, doc_id long"))
+    return (placed.join(originals.withColumn("original", F.lit(True)), "key", "left")
+            .join(found.groupBy("key", "doc_id").agg(F.collect_list("found").alias("found")), ["key", "doc_id"], "left")
             .select("doc_id", "text", F.col("original").isNull().alias("copy"), "found")
             .mapInArrow(_without_repeats, "doc_id long, n_bytes long, kept binary, n_spans long"))
 
