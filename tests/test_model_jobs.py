@@ -1,5 +1,6 @@
 """Modeling jobs: splits, scaling, filters and classifier laws."""
 
+import json
 import math
 
 import pytest
@@ -126,9 +127,34 @@ def test_attach_segment_fetches_or_fails(spark):
         attach_segment(feats, hcp.drop("hcp_segment"))
 
 
-def test_tune_model_marks_the_best_setting(spark, data_dir):
-    grid = {"numTrees": [5, 10], "maxDepth": [3, 4], "minInstancesPerNode": [1]}
-    out = jobs.tune_model(spark, data_dir, settings=3, folds=2, grid=grid).collect()
-    assert len(out) == 3 and sum(r.best for r in out) == 1
-    best = [r for r in out if r.best][0]
-    assert best.cv_f1 == max(r.cv_f1 for r in out) and best.holdout_f1 is not None
+def test_tuning_starts_from_the_best_model_and_saves_the_result(spark, data_dir):
+    from writerscope.sources import models as store
+    spaces = {"logistic": {"C": [0.1, 1.0], "elasticNetParam": [0.0, 0.5]}, "forest": {"numTrees": [5, 10], "maxDepth": [3, 4]},
+              "boosted": {"maxIter": [5, 8], "maxDepth": [2, 3], "validationIndicatorCol": [modeling.VALIDATION]}}
+    for presets in (LIGHT, LIGHT[2:]):
+        best_model = jobs.compare_models(spark, data_dir, presets).where("best").first()["model"]
+        out = jobs.tune_model(spark, data_dir, settings=3, folds=2, presets=presets, spaces=spaces).collect()
+        assert len(out) == 3 and {r.model for r in out} == {best_model}
+        best, = [r for r in out if r.best]
+        assert best.cv_f1 == max(r.cv_f1 for r in out) and best.holdout_f1 >= 0.4
+        saved = store.latest(spark, kind="tuned")
+        assert saved["info"]["preset"] == best_model and saved["info"]["metrics"]["f1"] == best.holdout_f1
+        assert json.loads(best.parameters).items() <= saved["info"]["parameters"].items()
+
+
+def test_synthetic_rows_train_but_are_never_scored(spark, data_dir, monkeypatch):
+    fitted, scored = [], []
+    fit, predict = modeling.fit_classifier, modeling.holdout_predictions
+    monkeypatch.setattr(modeling, "fit_classifier", lambda rows, *args: fitted.append(rows) or fit(rows, *args))
+    monkeypatch.setattr(modeling, "holdout_predictions", lambda model, rows: scored.append(rows) or predict(model, rows))
+    jobs.cross_validate(spark, data_dir, 3, Preset("tiny", "forest", {"numTrees": 3, "maxDepth": 3}, "balanced"))
+    everyone = {r.hcp_id: r for r in jobs.measure_examples(spark, data_dir).collect()}
+    held = [r.hcp_id for rows in scored for r in rows.collect()]
+    assert sorted(held) == sorted(everyone)
+    for train, test in zip(fitted, scored):
+        sizes = modeling.class_sizes(train)
+        assert abs(sizes[0] - sizes[1]) <= 1 and train.where("hcp_id IS NULL AND label = 1").count() > 0
+        assert train.join(test, "hcp_id").count() == 0
+        # Interpolated values stay between those of real writers.
+        top = max(r.target_trx or 0 for r in everyone.values() if r.label == 1)
+        assert train.where("hcp_id IS NULL").agg(F.max("target_trx")).first()[0] <= top + 1e-6

@@ -25,6 +25,9 @@ from writerscope.operators.ranking import with_positions
 
 SEED = 42
 WEIGHT = "_weight"
+#: Training rows that boosting watches to stop early, if a preset names this column.
+VALIDATION = "_validation"
+VALIDATION_SHARE = 0.1
 
 
 def hash_order(key: str = "hcp_id", seed: int = SEED) -> F.Column:
@@ -210,6 +213,10 @@ def fit_classifier(train: DataFrame, features: Sequence[str], spec: Preset, labe
     """
     stats = scaling_stats(train, features) if spec.scale else None
     data = weighted(train, spec, label)
+    if spec.params.get("validationIndicatorCol") == VALIDATION:
+        # Synthetic rows, which have no id, only ever train.
+        watched = F.pmod(hash_order(), F.lit(1000)) < int(1000 * VALIDATION_SHARE)
+        data = data.withColumn(VALIDATION, F.col("hcp_id").isNotNull() & watched)
     total = data.select(F.sum(WEIGHT)).collect()[0][0] if spec.kind == "logistic" else None
     stages = [SQLTransformer(statement=fill_and_scale_statement(features, stats)),
               VectorAssembler(inputCols=model_input_names(features), outputCol="features", handleInvalid="keep"),

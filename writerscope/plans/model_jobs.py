@@ -8,13 +8,11 @@ so later jobs (importances, explanations) reuse them instead of refitting.
 
 from __future__ import annotations
 
+import json
 import random
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.ml import Pipeline
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,13 +135,15 @@ CV_PRESET = Preset("cv_forest", "forest", {"numTrees": 100, "maxDepth": 10}, "ba
 
 
 def cross_validate(spark: SparkSession, data_dir: str, k: int = 5, spec: Preset = CV_PRESET) -> DataFrame:
-    """Stratified k-fold F1 of a class-balanced forest; weights are
-    computed inside each training fold."""
+    """Stratified k-fold F1 of a class-balanced forest.
+
+    Synthetic writers balance the classes inside each training fold; folds
+    are scored on real providers only."""
     folds = cut_lineage(modeling.assign_folds(measure_examples(spark, data_dir), k))
     per_fold = []
     for i in range(1, k + 1):
         train, held = folds.where(F.col("fold") != i), folds.where(F.col("fold") == i)
-        model = modeling.fit_classifier(train, MEASURES, spec)
+        model = modeling.fit_classifier(resampling.with_synthetic_rows(train, MEASURES), MEASURES, spec)
         preds = modeling.holdout_predictions(model, held)
         m = evaluation.metrics_from_confusion(evaluation.confusion(preds), rounded=False).collect()[0]
         size = held.agg(F.count(F.lit(1)), F.sum("label")).collect()[0]
@@ -155,44 +155,51 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = 5, spec: Preset
     return df.select("*", r4(F.lit(mean)).alias("mean_f1"), r4(F.lit(std)).alias("std_f1"))
 
 
-#: The forest search space: each list of the full tuning grid cut to its first
-#: three values (number of trees, depth, minimum leaf size).
-FOREST_GRID = {"numTrees": [100, 200, 300], "maxDepth": [5, 10, 15], "minInstancesPerNode": [1, 2, 4]}
+#: What to search for each kind of classifier.  Boosting stops as soon as more
+#: rounds no longer help on rows set aside for that.
+SEARCH_SPACES = {
+    "logistic": {"C": [0.001, 0.01, 0.1, 1.0, 10.0], "elasticNetParam": [0.0, 1.0]},
+    "forest": {"numTrees": [100, 200, 300], "maxDepth": [5, 10, 15], "minInstancesPerNode": [1, 2, 4]},
+    "boosted": {"maxIter": [100, 200, 300], "maxDepth": [3, 5, 7], "stepSize": [0.01, 0.05, 0.1],
+                "validationIndicatorCol": [modeling.VALIDATION]},
+}
 
 
 def tune_model(spark: SparkSession, data_dir: str, settings: int = 10, folds: int = 3,
-               grid: dict = FOREST_GRID) -> DataFrame:
-    """Random search over the forest grid: ``settings`` sampled combinations
-    scored by ``folds``-fold F1 of the writer class on the training split;
-    the winner is refitted on all training rows and scored on the holdout."""
-    split = split_examples(spark, data_dir)
-    train = modeling.assign_folds(split.where(~F.col("is_test")).drop("is_test"), folds)
-    train = train.withColumn("fold", F.col("fold") - 1)  # MLlib numbers folds from 0
-    train = modeling.with_balanced_weights(train)
-    spec = Preset("tuned_forest", "forest", {}, "balanced")
-    model_stage = modeling.estimator(spec)
-    pipeline = Pipeline(stages=[
-        SQLTransformer(statement=modeling.fill_and_scale_statement(MEASURES, None)),
-        VectorAssembler(inputCols=modeling.model_input_names(MEASURES), outputCol="features"),
-        model_stage])
-    combos = [dict(zip(grid, values)) for values in _product(list(grid.values()))]
+               presets: Sequence[Preset] = PRESETS, spaces: dict = SEARCH_SPACES) -> DataFrame:
+    """Random search around the best of the compared models.
+
+    ``settings`` combinations from the search space of its kind are scored by
+    ``folds``-fold F1 on the training split, each fold balanced with synthetic
+    writers.  The winner is refitted on all training rows, scored on the
+    holdout and saved (kind ``tuned``)."""
+    best_preset = compare_models(spark, data_dir, presets).where("best").first()["model"]
+    base = next(p for p in presets if p.name == best_preset)
+    space = spaces[base.kind]
+    combos = [dict(zip(space, values)) for values in _product(list(space.values()))]
     chosen = random.Random(modeling.SEED).sample(combos, min(settings, len(combos)))
-    maps = []
-    for combo in chosen:
-        maps.append({getattr(model_stage, k): v for k, v in combo.items()})
-    evaluator = MulticlassClassificationEvaluator(metricName="fMeasureByLabel", metricLabel=1.0,
-                                                  labelCol="label", predictionCol="prediction")
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=maps, evaluator=evaluator,
-                        foldCol="fold", numFolds=folds, parallelism=4, seed=modeling.SEED)
-    fitted_cv = cv.fit(train)
-    scores = list(fitted_cv.avgMetrics)
-    best = max(range(len(scores)), key=lambda i: scores[i])
-    holdout = modeling.holdout_predictions(fitted_cv.bestModel, split.where(F.col("is_test")))
-    best_f1 = evaluation.metrics_from_confusion(evaluation.confusion(holdout)).collect()[0].f1
-    rows = [(i + 1, c["numTrees"], c["maxDepth"], c["minInstancesPerNode"], float(scores[i]), i == best,
-             float(best_f1) if i == best else None) for i, c in enumerate(chosen)]
-    return spark.createDataFrame(rows, "setting int, num_trees int, max_depth int, min_instances_per_node int, "
-                                       "cv_f1 double, best boolean, holdout_f1 double")
+    specs = [replace(base, name=str(i), params=base.params | combo) for i, combo in enumerate(chosen)]
+
+    split = split_examples(spark, data_dir)
+    training = split.where(~F.col("is_test")).drop("is_test")
+    dealt = cut_lineage(modeling.assign_folds(training, folds))
+    scores = dict.fromkeys([s.name for s in specs], 0.0)
+    for fold in range(1, folds + 1):
+        rows = resampling.with_synthetic_rows(dealt.where(F.col("fold") != fold), MEASURES)
+        for name, model in modeling.fit_all(rows, MEASURES, specs).items():
+            if isinstance(model, Exception):
+                raise model
+            held = modeling.holdout_predictions(model, dealt.where(F.col("fold") == fold))
+            scores[name] += evaluation.metrics_from_confusion(evaluation.confusion(held), rounded=False).first().f1 / folds
+    winner = max(specs, key=lambda s: scores[s.name])
+    model = modeling.fit_classifier(resampling.with_synthetic_rows(training, MEASURES), MEASURES, winner)
+    holdout = modeling.holdout_metrics(modeling.holdout_predictions(model, split.where(F.col("is_test")))).first()
+    store.register(spark, model, f"tuned|{_model_key(winner, split)}", "tuned", data_dir, store.new_run_id(),
+                   {"features": MEASURES, "preset": base.name, "parameters": winner.params, "metrics": holdout.asDict()})
+    rows = [(i + 1, base.name, json.dumps(combo), scores[s.name], s is winner, float(holdout.f1) if s is winner else None)
+            for i, (combo, s) in enumerate(zip(chosen, specs))]
+    return spark.createDataFrame(rows, "setting int, model string, parameters string, cv_f1 double, best boolean, "
+                                       "holdout_f1 double")
 
 
 def _product(lists):
