@@ -24,17 +24,17 @@ TEXTS_PER_RANGE = 20
 LEADS_PER_TEXT = 8
 
 
-def _by_text(keys: np.ndarray, values: np.ndarray, *ids: np.ndarray) -> pa.RecordBatch:
-    """The values of each key together, with the ``doc_id`` if given; texts of different documents may share a key then."""
-    order = np.lexsort([keys, *ids])
-    changed = np.zeros(len(keys), bool)
+def _by_text(values: np.ndarray, **ids: np.ndarray) -> pa.RecordBatch:
+    """The values of each combination of ``ids`` together, in the column ``found``."""
+    columns = list(ids.values())
+    order = np.lexsort(columns)
+    changed = np.zeros(len(order), bool)
     changed[:1] = True
-    for column in (keys, *ids):
+    for column in columns:
         changed[1:] |= column[order[1:]] != column[order[:-1]]
     starts = np.flatnonzero(changed)
     found = packed(values[order].ravel(), starts * (values.size // max(len(values), 1)))
-    return pa.RecordBatch.from_arrays([pa.array(keys[order[starts]]), found, *[pa.array(i[order[starts]]) for i in ids]],
-                                      ["key", "found", "doc_id"][:2 + len(ids)])
+    return pa.RecordBatch.from_arrays([*[pa.array(c[order[starts]]) for c in columns], found], [*ids, "found"])
 
 
 def _anchor_lists(buckets: int):
@@ -45,30 +45,30 @@ def _anchor_lists(buckets: int):
             bucket = ((anchors.hash >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint16 if buckets < 65536 else int)
             order = np.argsort(bucket, kind="stable")
             bucket = bucket[order].astype(np.int32)
-            keys = part.column("key").to_numpy()[anchors.text[order]]
+            ids = part.column("doc_id").to_numpy()[anchors.text[order]]
             starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-            yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), packed(keys, starts),
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), packed(ids, starts),
                                               packed(anchors.hash[order].astype(np.uint32), starts)],
-                                             ["bucket", "keys", "hashes"])
+                                             ["bucket", "ids", "hashes"])
 
     return run
 
 
 def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text, the anchor hashes that another text has as well."""
-    keys, hashes = [], []
+    """Per document, the anchor hashes that another document has as well."""
+    ids, hashes = [], []
     for b in batches:
-        for bucket, k, h in zip(*(b.column(c).to_pylist() for c in ("bucket", "keys", "hashes"))):
-            keys.append(np.frombuffer(k, np.int64))
+        for bucket, i, h in zip(*(b.column(c).to_pylist() for c in ("bucket", "ids", "hashes"))):
+            ids.append(np.frombuffer(i, np.int64))
             hashes.append(np.frombuffer(h, np.uint32).astype(np.uint64) | np.uint64(bucket << 32))
-    if not sum(map(len, keys)):
+    if not sum(map(len, ids)):
         return
-    keys, hashes = np.concatenate(keys), np.concatenate(hashes)
+    ids, hashes = np.concatenate(ids), np.concatenate(hashes)
     order = np.argsort(hashes)
-    keys, hashes = keys[order], hashes[order]
+    ids, hashes = ids[order], hashes[order]
     new = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-    several = np.repeat(np.minimum.reduceat(keys, new) != np.maximum.reduceat(keys, new), np.diff(np.append(new, len(keys))))
-    yield _by_text(keys[several], hashes[several].astype(np.uint32))
+    several = np.repeat(np.minimum.reduceat(ids, new) != np.maximum.reduceat(ids, new), np.diff(np.append(new, len(ids))))
+    yield _by_text(hashes[several].astype(np.uint32), doc_id=ids[several])
 
 
 def _leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +87,7 @@ def _splitters(texts: DataFrame, rows: int, ranges: int) -> np.ndarray:
     return np.unique(leads[len(leads) * np.arange(1, ranges) // ranges]) if len(leads) else leads
 
 
-SUFFIX_COLUMNS = "range int, doc_id long, key long, passage binary, anchor int, places binary"
+SUFFIX_COLUMNS = "range int, doc_id long, text_hash int, passage binary, anchor int, places binary"
 
 
 def _suffixes(splitters: np.ndarray, ranges: int):
@@ -105,7 +105,7 @@ def _ranged_suffixes(batches: Iterator[pa.RecordBatch], splitters: np.ndarray, r
     """
     for part, texts in slices(batches):
         order = np.argsort(part.column("doc_id").to_numpy(), kind="stable")
-        ids, text_keys = (part.column(c).to_numpy()[order].tolist() for c in ("doc_id", "key"))
+        ids, text_hashes = (part.column(c).to_numpy()[order] for c in ("doc_id", "text_hash"))
         shared = part.column("found").to_pylist()
         joined, starts, anchors = find_anchors([texts[i] for i in order])
         low = anchors.hash.astype(np.uint32)
@@ -129,13 +129,13 @@ def _ranged_suffixes(batches: Iterator[pa.RecordBatch], splitters: np.ndarray, r
                 rows.append(row)
         leads = np.array([p[a:a + GRAM_BYTES] for _, p, a, _ in rows], f"S{GRAM_BYTES}")
         at = np.append(np.searchsorted(splitters, leads, side="right"), [ids[t] % ranges for t in settled])
-        texts_of = [*(r[0] for r in rows), *settled]
+        texts_of = np.array([*(r[0] for r in rows), *settled], np.int64)
         yield pa.RecordBatch.from_arrays([
-            pa.array(at.astype(np.int32)), *[pa.array([c[t] for t in texts_of], pa.int64()) for c in (ids, text_keys)],
+            pa.array(at.astype(np.int32)), pa.array(ids[texts_of]), pa.array(text_hashes[texts_of]),
             pa.array([r[1] for r in rows] + [None] * len(settled), pa.binary()),
             pa.array([r[2] for r in rows] + [0] * len(settled), pa.int32()),
             pa.array([np.array(v, np.int32).tobytes() for v in [*(r[3] for r in rows), *settled.values()]], pa.binary()),
-        ], ["range", "doc_id", "key", "passage", "anchor", "places"])
+        ], ["range", "doc_id", "text_hash", "passage", "anchor", "places"])
 
 
 def _seen_earlier(doc_ids: np.ndarray, passages: list[bytes], anchor: np.ndarray) -> np.ndarray:
@@ -194,7 +194,7 @@ def _compare_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         known = b.column("passage").is_null()
         done = b.filter(known)
         if len(done):
-            yield pa.RecordBatch.from_arrays([done.column(c) for c in ("key", "places", "doc_id")], ["key", "found", "doc_id"])
+            yield pa.RecordBatch.from_arrays([done.column(c) for c in ("doc_id", "text_hash", "places")], ["doc_id", "text_hash", "found"])
         kept.append(b.filter(b.column("passage").is_valid()))
     table = pa.Table.from_batches(kept) if kept else []
     if len(table):
@@ -204,7 +204,8 @@ def _compare_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                              table.column("anchor").to_numpy().astype(np.int64))
         found = np.flatnonzero(mask)
         passage, runs = _runs(mask[found], table.column("places").take(found).to_pylist())
-        yield _by_text(table.column("key").to_numpy()[found][passage], runs, doc_ids[found][passage])
+        at = found[passage]
+        yield _by_text(runs, doc_id=doc_ids[at], text_hash=table.column("text_hash").to_numpy()[at])
 
 
 def _cut(text: bytes, found: list[bytes]) -> tuple[bytes, int]:
@@ -240,24 +241,28 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     never take anything from each other.
     """
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Texts that share an id are told apart by their hash.
     texts = keyed_texts(docs).where("doc_id IS NOT NULL").select(
-        "doc_id", F.xxhash64("doc_id", "text").alias("key"), F.col("text").cast("binary").alias("text"))
+        "doc_id", F.hash("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
     splitters = _splitters(texts, docs.count(), ranges)
     # Every join below reads the same shuffled texts.
-    placed = texts.repartition(ranges, "key")
+    placed = texts.repartition(ranges, "doc_id")
     # Later copies of a whole text hold nothing that the first one lacks.
-    originals = placed.groupBy(F.sha2("text", 256)).agg(F.min_by("key", "doc_id").alias("key")).select("key").distinct()
+    originals = (placed.groupBy(F.sha2("text", 256)).agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+                 .groupBy("first.doc_id").agg(F.collect_set("first.text_hash").alias("originals")))
+    is_original = F.coalesce(F.array_contains("originals", F.col("text_hash")), F.lit(False))
     # (A semi join would be pushed below the shuffle, which then runs twice.)
-    shared = (placed.join(originals, "key")
-              .mapInArrow(_anchor_lists(ranges), "bucket int, keys binary, hashes binary")
-              .repartitionById(ranges, F.col("bucket")).mapInArrow(_shared_anchors, "key long, found binary"))
-    suffixes = (placed.join(shared.groupBy("key").agg(F.collect_list("found").alias("found")), "key")
+    shared = (placed.join(originals, "doc_id").where(is_original)
+              .mapInArrow(_anchor_lists(ranges), "bucket int, ids binary, hashes binary")
+              .repartitionById(ranges, F.col("bucket")).mapInArrow(_shared_anchors, "doc_id long, found binary"))
+    suffixes = (placed.join(shared.groupBy("doc_id").agg(F.collect_list("found").alias("found")), "doc_id")
                 .mapInArrow(_suffixes(splitters, ranges), SUFFIX_COLUMNS))
     found = (suffixes.repartitionById(ranges, F.col("range"))
-             .mapInArrow(_compare_suffixes, "key long, found binary, doc_id long"))
-    return (placed.join(originals.withColumn("original", F.lit(True)), "key", "left")
-            .join(found.groupBy("key", "doc_id").agg(F.collect_list("found").alias("found")), ["key", "doc_id"], "left")
-            .select("doc_id", "text", F.col("original").isNull().alias("copy"), "found")
+             .mapInArrow(_compare_suffixes, "doc_id long, text_hash int, found binary")
+             .groupBy("doc_id").agg(F.collect_list(F.struct("text_hash", "found")).alias("found")))
+    own = F.transform(F.filter("found", lambda f: f["text_hash"] == F.col("text_hash")), lambda f: f["found"])
+    return (placed.join(originals, "doc_id", "left").join(found, "doc_id", "left")
+            .select("doc_id", "text", (~is_original).alias("copy"), own.alias("found"))
             .mapInArrow(_without_repeats, "doc_id long, n_bytes long, kept binary, n_spans long"))
 
 
