@@ -159,3 +159,35 @@ def test_absent_columns_get_neutral_points(spark):
     assert row.hcp_power_score_calculated == 50.0
     got = {r.hcp_id: (round(r.potential_score, 6), r.target) for r in provider_stats.potential_target(hcp).collect()}
     assert got == {"A": (1.425, 1), "B": (0.225, 0)}
+
+
+def test_absent_provider_columns_add_nothing(spark):
+    providers = spark.createDataFrame([("H1", "T1", 5.0), ("H2", "T1", 9.0)], "hcp_id string, territory_name string, target_trx double")
+    writers = spark.createDataFrame([], "territory_name__c string, number_of_new_writers__c long, number_of_repeat_writers__c long, "
+                                        "number_of_new_prescribers__c long, number_of_repeat_prescribers__c long, "
+                                        "trimester_start_date__c date, trimester_end_date__c date")
+    meetings = spark.createDataFrame([], "territory_name__c string, number_of_meetings__c long, number_of_attendees__c long")
+    for r in composites.adherence_score(providers, writers).collect():
+        assert r.adherence_refill_component == r.adherence_line_progression == 0 and r.patient_adherence_score == 55
+    got = {r.hcp_id: r for r in composites.influence_score(providers, meetings, writers).collect()}
+    assert got["H1"].influence_rx_component == 15 and got["H2"].influence_rx_component == 30
+    assert {(r.influence_shared_rx_component, r.influence_call_component) for r in got.values()} == {(0, 0)}
+
+
+def test_targets_without_a_power_score_use_the_volume(spark):
+    hcp = spark.createDataFrame([("H1", "Writer", 7.0)], "hcp_id string, hcp_segment string, target_trx double")
+    assert provider_stats.segment_targets(hcp).first().target_regression == 7
+
+
+def test_one_segment_has_no_effect_size(spark):
+    hcp = spark.createDataFrame([(f"H{i}", "Writer", "EW"[i % 2]) for i in range(9)],
+                                "hcp_id string, hcp_segment string, region_name string")
+    row = significance.chi_square_association(hcp).first()
+    assert row.cramers_v is None and row.effect is None
+
+
+def test_ids_keep_their_leading_zeros(spark, tmp_path):
+    from writerscope.sources.records import read_records
+    (tmp_path / "records.csv").write_text("id,calls,share\n00123,7,0.5\n00456,0,0\n")
+    rows = read_records(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, rows)) == [("00123", 7.0, 0.5), ("00456", 0.0, 0.0)]

@@ -72,7 +72,7 @@ def enrollment_stats(kpis: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.sum(v).alias("total"),
         r2(F.avg(v)).alias("mean"),
-        r2(F.median(v)).alias("median"),
+        r2(F.lit(exact_medians(e, ["kpi_value__c"])["kpi_value__c"]).cast("double")).alias("median"),
         r2(F.stddev_samp(v)).alias("std"),
         F.max(v).alias("max"),
         F.min("month_begin_date__c").alias("first_month"),

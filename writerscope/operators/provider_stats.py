@@ -179,13 +179,15 @@ def rank_quartiles(hcp: DataFrame, value_col: str = "power_score") -> DataFrame:
 
 
 def segment_targets(hcp: DataFrame) -> DataFrame:
-    """Binary, multiclass and regression targets from segment and power."""
+    """Binary, multiclass and regression targets from segment and power (or,
+    without a power score, the prescription volume)."""
     seg = F.col("hcp_segment")
+    value = "power_score" if "power_score" in hcp.columns else "target_trx"
     return distinct_providers(hcp).select(
         "hcp_id", writer_label().alias("target_binary"),
         F.when(seg == "Potential Writer", 0).when(seg == "Lapsed Writer", 1).when(seg == "Writer", 2)
          .otherwise(0).alias("target_multiclass"),
-        F.coalesce(F.col("power_score").cast("double"), F.lit(0.0)).alias("target_regression"))
+        F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("target_regression"))
 
 
 def potential_target(hcp: DataFrame) -> DataFrame:

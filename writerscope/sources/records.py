@@ -2,7 +2,7 @@
 
 Cells are trimmed, blank lines skipped and empty cells read as missing.  A
 text column whose every present value reads as a number becomes a double
-column; the decision comes from one aggregate over the file (one count per
+column, unless a value has leading zeros, as ids do; the decision comes from one aggregate over the file (one count per
 column), so it scales with the data rather than with the driver.
 """
 
@@ -27,8 +27,9 @@ def read_records(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     cleaned = raw.withColumns({c: F.nullif(F.trim(F.col(f"`{c}`")), F.lit("")) for c in text})
     if not text:
         return cleaned
-    # Per text column: present values that do not read as numbers.
-    bad = cleaned.agg(*[F.count_if(F.col(f"`{c}`").isNotNull() & F.col(f"`{c}`").try_cast("double").isNull())
+    # Per text column: present values that do not read as numbers, or would lose digits.
+    bad = cleaned.agg(*[F.count_if(F.col(f"`{c}`").isNotNull() & (
+        F.col(f"`{c}`").try_cast("double").isNull() | F.col(f"`{c}`").rlike("^[+-]?0[0-9]")))
                         .alias(c) for c in text]).collect()[0]
     numeric = [c for c in text if bad[c] == 0]
     return cleaned.withColumns({c: F.col(f"`{c}`").try_cast("double") for c in numeric})
