@@ -162,11 +162,61 @@ def test_bands_find_similar_lines():
     found = 0
     for _ in range(400):
         line = "".join(rng.choice("abcdefghijklmnopqrst ") for _ in range(60))
-        keys = line_dedup.band_keys([line.encode(), (line[:30] + "#" + line[31:]).encode()], line_dedup.SHORT_SHINGLE)
+        keys = line_dedup.band_keys([line, line[:30] + "#" + line[31:]])
         found += bool((keys[0] == keys[1]).any())
     assert found >= 390
 
 
+@pytest.mark.parametrize("size", [90, 100, 105, 150, 400])
+def test_lines_of_any_length_with_two_other_characters_repeat(spark, size):
+    letters = random.Random(size).choices("abcdefghijklmnopqrst é", k=size)
+    line = "x" + "".join(letters).replace(" ", "y")[1:]
+    texts = [line, line[:30] + "#" + line[31:60] + "#" + line[61:], "-" * size, "-" * (size + 50)]
+    assert {(r.doc_id, r.line) for r in line_dedup.repeated_lines(frame(spark, texts)).collect()} == {(4, 0), (10, 0)}
+
+
+def test_bands_find_nearly_all_pairs_that_are_just_similar():
+    rng = random.Random(8)
+    found = pairs = 0
+    while pairs < 1000:
+        line = rng.choices("abcdefghijklmnopqrstuvwxyz ", k=rng.randrange(40, 400))
+        other = list(line)
+        for i in rng.sample(range(len(line)), max(1, len(line) // 36)):
+            other[i] = "#"
+        a, b = "".join(line), "".join(other)
+        if line_dedup.similar_links(np.array([1, 2]), [a, b]):
+            pairs += 1
+            keys = line_dedup.band_keys([a, b])
+            found += bool((keys[0] == keys[1]).any())
+    assert found >= 0.95 * pairs
+
+
+def test_links_reach_the_same_lines_as_all_pairs():
+    rng = random.Random(9)
+    lines = ["".join(rng.choices("ab cd", k=rng.randrange(8, 40))) for _ in range(60)]
+    for _ in range(120):
+        line = list(rng.choice(lines))
+        line[rng.randrange(len(line))] = rng.choice("abcdxyz")
+        lines.append("".join(line) + rng.choice(["", "", "ab"]))
+    sets = [{x[i:i + 4] for i in range(len(x) - 3)} for x in lines]
+    part = list(range(len(lines)))
+    parts = [part[:], part[:]]
+    pairs = [(i, j) for i in part for j in range(i) if 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j])]
+    for names, links in zip(parts, (pairs, line_dedup.similar_links(np.arange(len(lines)), lines))):
+        for i, j in links:
+            old, new = max(names[i], names[j]), min(names[i], names[j])
+            names[:] = [new if n == old else n for n in names]
+    assert parts[0] == parts[1] and 10 < len(set(parts[0])) < len(lines)
+
+
+def test_repeated_rows_and_ids_keep_their_lines(spark):
+    rows = [(1, "the first line of a text\nand its second line"), (1, "the first line of a text\nand its second line"),
+            (1, "quite another text"), (2, "something else\nand its second line"), (None, "no id at all"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").selectExpr("*", "7 AS repeated", "8 AS _lines")
+    got = sorted(((r.doc_id or 0, r.text or "") for r in line_dedup.without_repeated_lines(docs).collect()))
+    assert got == sorted((i or 0, (t or "").replace("else\nand its second line", "else")) for i, t in rows)
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     # A template with other numbers, a chain in which only neighbours are similar, and lines that are similar to none.
     rng = random.Random(7)
@@ -177,7 +227,7 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
         chain[i] = "#"
         lines.append("".join(chain))
     lines += ["".join(rng.choice(letters) for _ in range(70)) for _ in range(15)]
-    contents = spark.createDataFrame([(line_dedup.line_hash(x.encode()), x.encode()) for x in lines], "hash long, content binary")
+    contents = spark.createDataFrame([(line_dedup.line_hash(x), x) for x in lines], "hash long, content string")
     dealt = []
     block_links = line_dedup._block_links
     monkeypatch.setattr(line_dedup, "_block_links", lambda members, texts: dealt.append(members) or block_links(members, texts))

@@ -1,7 +1,7 @@
 """Keep one of all lines that are the same or nearly the same, across a corpus.
 
-Lines are compared as sets of shingles: of four bytes up to ``SHORT_LINE``
-bytes, of eight from ``LONG_LINE`` bytes on, and of either between them.  MinHash bands find
+Lines of every length are compared as sets of ``SHINGLE`` characters.  MinHash
+bands over longer shingles, which unrelated lines seldom share, find
 candidates, the Jaccard similarity of whole lines decides, and union-find over
 the links that remain names the groups.
 """
@@ -21,60 +21,74 @@ from writerscope.llm.components import connected_components
 from writerscope.llm.texts import keyed_texts, packed, read_table, slices
 from writerscope.session import cut_lineage
 
-#: With short shingles, a line of 40 bytes with one other character is still similar; in long lines they'd make too
-#: many candidates, and long shingles do the same from 79 bytes on.
-SHORT_SHINGLE, LONG_SHINGLE = 4, 8
-#: The lengths overlap by the factor ``SIMILARITY``, so similar lines always have one kind of shingle in common.
-LONG_LINE, SHORT_LINE = 80, 104
+#: Characters of a shingle that similarity counts: a line of 40 characters with one other inside is still similar.
+SHINGLE = 4
+#: Characters of a shingle that bands are made of.  Both widths are powers of two.
+BAND_SHINGLE = 8
 SIMILARITY = 0.8
-#: Lines of similarity 0.8 share one of these bands in 98.5 % of cases, of 0.9 in 99.9 %.
-BANDS = 8
+#: A line's minima are dealt into bands this often, each time in another order.
+DEALS = 2
+BANDS_PER_DEAL = 10
 ROWS_PER_BAND = 4
+BANDS = DEALS * BANDS_PER_DEAL
 #: Bytes of lines that one task compares with each other; larger groups are dealt into blocks.
 BLOCK_BYTES = 4_000_000
 #: Lines of a large group that every one of its blocks holds, so that near copies in different blocks are connected.
 PIVOTS = 20
 
 
-def normal_line(line: str) -> bytes:
-    return " ".join(line.lower().split()).encode("utf-8", "replace")
+def normal_line(line: str) -> str:
+    return " ".join(line.lower().split())
 
 
-def line_hash(line: bytes) -> int:
-    return int.from_bytes(hashlib.blake2b(line, digest_size=8).digest(), "little", signed=True)
+def line_hash(line: str) -> int:
+    return int.from_bytes(hashlib.blake2b(line.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def _shingles(data: bytes, width: int) -> np.ndarray:
-    return np.lib.stride_tricks.as_strided(np.frombuffer(data, np.uint8)[:width].view(f"u{width}"),
-                                           (len(data) - width + 1,), (1,))
+def _shingles(text: str, width: int) -> np.ndarray:
+    """A 64-bit value for each run of ``width`` characters."""
+    values = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    done, factor = 1, 0x9E3779B97F4A7C15
+    while done < width:
+        values = values[:-done] * np.uint64(factor) + values[done:]
+        done, factor = 2 * done, factor * factor % 2**64
+    return values
 
 
-def band_keys(lines: list[bytes], width: int) -> np.ndarray:
-    """A row of ``BANDS`` keys per line of at least ``width`` bytes; keys of short shingles are odd, others even."""
+def band_keys(lines: list[str]) -> np.ndarray:
+    """A row of ``BANDS`` keys per line of at least ``BAND_SHINGLE`` characters."""
     ends = np.cumsum([len(x) for x in lines])
     starts = ends - [len(x) for x in lines]
-    shingles = _shingles(b"".join(lines) + bytes(1), width).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    shingles = _shingles("".join(lines) + " ", BAND_SHINGLE)
+    shingles = (shingles ^ (shingles >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
     value = (shingles >> np.uint64(32)).astype(np.uint32)
     step = ((shingles ^ (shingles >> np.uint64(29))) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     # Every other segment is what reaches over the end of a line.
-    cuts = np.stack([starts, ends - width + 1], axis=1).ravel()
-    keys = np.zeros((len(lines), BANDS), np.uint64)
-    for band in range(BANDS):
-        for _ in range(ROWS_PER_BAND):
-            value += step
-            keys[:, band] = (keys[:, band] ^ np.minimum.reduceat(value, cuts)[::2]) * np.uint64(0x165667B19E3779F9)
-            keys[:, band] ^= keys[:, band] >> np.uint64(32)
-        keys[:, band] += np.uint64(band)
-    return keys & ~np.uint64(1) | np.uint64(width == SHORT_SHINGLE)
+    cuts = np.stack([starts, ends - BAND_SHINGLE + 1], axis=1).ravel()
+    minima = np.empty((BANDS_PER_DEAL * ROWS_PER_BAND, len(lines)), np.uint64)
+    for row in minima:
+        value += step
+        row[:] = np.minimum.reduceat(value, cuts)[::2]
+    keys = np.zeros((BANDS, len(lines)), np.uint64)
+    for deal in range(DEALS):
+        order = np.random.default_rng(deal).permutation(len(minima)).reshape(BANDS_PER_DEAL, ROWS_PER_BAND)
+        for band, rows in enumerate(order, deal * BANDS_PER_DEAL):
+            for row in rows:
+                keys[band] = (keys[band] ^ minima[row]) * np.uint64(0x165667B19E3779F9)
+                keys[band] ^= keys[band] >> np.uint64(32)
+            keys[band] += np.uint64(band)
+    return keys.T
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line that is not blank: its document, place and hash."""
+    """Every line that is not blank: its document, that text's hash, its place and its own hash."""
     for part, strings in slices(batches):
-        rows = [(d, i, line_hash(x)) for d, t in zip(part.column("doc_id").to_pylist(), strings)
+        rows = [(d, h, i, line_hash(x)) for d, h, t in zip(
+            part.column("doc_id").to_pylist(), part.column("text_hash").to_pylist(), strings)
                 for i, x in enumerate(map(normal_line, t.split("\n"))) if x]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-            zip(*rows) if rows else ([], [], []), (pa.int64(), pa.int32(), pa.int64()))], ["doc_id", "line", "hash"])
+            zip(*rows) if rows else ([], [], [], []), (pa.int64(), pa.int64(), pa.int32(), pa.int64()))],
+            ["doc_id", "text_hash", "line", "hash"])
 
 
 def _banded(buckets: int):
@@ -84,17 +98,14 @@ def _banded(buckets: int):
         for _, strings in slices(batches):
             lines = {}
             for x in (normal_line(x) for t in strings for x in t.split("\n")):
-                if len(x) >= SHORT_SHINGLE and (h := line_hash(x)) not in seen:
+                if len(x) >= BAND_SHINGLE and (h := line_hash(x)) not in seen:
                     seen.add(h)
                     lines[h] = x
             if not lines:
                 continue
-            short = [(h, x) for h, x in lines.items() if len(x) <= SHORT_LINE]
-            long = [(h, x) for h, x in lines.items() if len(x) >= LONG_LINE]
-            keys = np.concatenate([band_keys([x for _, x in some], width).ravel()
-                                   for some, width in ((short, SHORT_SHINGLE), (long, LONG_SHINGLE)) if some])
-            hashes = np.repeat(np.array([h for h, _ in short + long], np.int64), BANDS)
-            scales = np.repeat(np.array([len(x).bit_length() for _, x in short + long], np.uint8), BANDS)
+            keys = band_keys(list(lines.values())).ravel()
+            hashes = np.repeat(np.array(list(lines), np.int64), BANDS)
+            scales = np.repeat(np.array([len(x).bit_length() for x in lines.values()], np.uint8), BANDS)
             bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
@@ -128,9 +139,7 @@ def _candidate_groups(block_bytes: int):
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         size = np.diff(np.append(starts, len(keys)))
         mixed = (hashes.view(np.uint64) ^ (hashes.view(np.uint64) >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-        # Names are odd or even as the keys are.
-        name = np.add.reduceat(mixed, starts) & ~np.uint64(1) | keys[starts] & np.uint64(1)
-        name = np.repeat(name.view(np.int64), size)
+        name = np.repeat(np.add.reduceat(mixed, starts).view(np.int64), size)
         blocks = np.repeat(-(-np.add.reduceat(np.int64(1) << scales.astype(np.int64), starts) // block_bytes), size)
         pivot = np.arange(len(keys)) - np.repeat(starts, size) < PIVOTS
         several = np.repeat(size > 1, size)
@@ -145,37 +154,62 @@ def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         rows = [(w["hash"], normal_line(lines[w["line"]])) for t, wanted in zip(strings, part.column("wanted").to_pylist())
                 for lines in [t.split("\n")] for w in wanted]
         yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()),
-                                          pa.array([r[1] for r in rows], pa.binary())], ["hash", "content"])
+                                          pa.array([r[1] for r in rows], pa.string())], ["hash", "content"])
 
 
-def similar_links(hashes: np.ndarray, lines: list[bytes], width: int) -> list[tuple[int, int]]:
+def similar_links(hashes: np.ndarray, lines: list[str]) -> list[tuple[int, int]]:
     """Links that connect exactly the lines reachable over pairs of similarity ``SIMILARITY`` or more.
 
-    A line that has been reached is not compared again, so a group of many
-    near copies costs little more than its size.
+    Similar lines share one of their rarest shingles: of n, all but the
+    commonest ``SIMILARITY * n``, and one more.  Only lines that do are
+    compared, and a line that has been reached is not compared again, so
+    neither many near copies nor many unrelated lines take all pairs.
     """
-    sets = [np.unique(_shingles(x, width)) for x in lines]
-    left, queue, links = np.arange(1, len(lines)), [0], []
+    sets = [np.unique(_shingles(x, SHINGLE)) for x in lines]
     size = np.array([len(s) for s in sets])
-    while len(left):
-        if not queue:
-            queue, left = [int(left[0])], left[1:]
-            continue
-        at = queue.pop()
-        joined = np.concatenate([sets[i] for i in left])
-        place = np.minimum(np.searchsorted(sets[at], joined), size[at] - 1)
-        both = np.add.reduceat((sets[at][place] == joined).astype(np.int64), np.cumsum(size[left]) - size[left])
-        near = both >= SIMILARITY * (size[left] + size[at] - both)
-        links.extend((int(hashes[at]), int(hashes[i])) for i in left[near])
-        queue.extend(left[near].tolist())
-        left = left[~near]
+    starts = np.cumsum(size) - size
+    owner = np.repeat(np.arange(len(lines)), size)
+    _, word, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Words are numbered from the rarest, and each line's come in that order.
+    number = np.empty(len(count), np.int64)
+    number[np.argsort(count, kind="stable")] = np.arange(len(count))
+    words = number[word]
+    words = words[np.lexsort((words, owner))]
+    rare = size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1
+    leading = np.arange(len(words)) - np.repeat(starts, size) < np.repeat(rare, size)
+    by_word = np.argsort(words[leading], kind="stable")
+    holders = owner[leading][by_word]
+    bounds = np.searchsorted(words[leading][by_word], np.arange(len(count) + 1))
+    held, waiting = np.diff(bounds), {}
+    left, marked, links = np.ones(len(lines), bool), np.zeros(len(count), bool), []
+    for first in range(len(lines)):
+        queue = [first] if left[first] else []
+        left[first] = False
+        while queue:
+            at = queue.pop()
+            own = words[starts[at]:starts[at] + size[at]]
+            for w in (shared := own[:rare[at]][held[own[:rare[at]]] > 1].tolist()):
+                some = waiting.get(w, holders[bounds[w]:bounds[w + 1]])
+                waiting[w] = some[left[some]]
+            near = np.unique(np.concatenate([waiting[w] for w in shared])) if shared else holders[:0]
+            if not len(near):
+                continue
+            marked[own] = True
+            ends = np.cumsum(size[near])
+            places = np.arange(ends[-1]) + np.repeat(starts[near] - ends + size[near], size[near])
+            both = np.add.reduceat(marked[words[places]].astype(np.int64), ends - size[near])
+            marked[own] = False
+            near = near[both >= SIMILARITY * (size[near] + size[at] - both) - 1e-9]
+            left[near] = False
+            links.extend((int(hashes[at]), int(hashes[i])) for i in near)
+            queue.extend(near.tolist())
     return links
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links inside each block of a group; rows come sorted by group and block."""
     def linked(group, hashes, lines):
-        links = similar_links(np.array(hashes, np.int64), lines, SHORT_SHINGLE if group[0] % 2 else LONG_SHINGLE) if lines else []
+        links = similar_links(np.array(hashes, np.int64), lines) if lines else []
         if links:
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
@@ -228,52 +262,60 @@ def _similar_lines(groups: DataFrame, contents: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``line`` (from 0) of every line that repeats an earlier one, exactly or nearly.
+    """``doc_id``, ``text_hash`` and ``line`` (from 0) of every line that repeats an earlier one, exactly or nearly.
 
     Case and spacing don't matter.  Of each group of lines, the one in the
     smallest document, and there the first, is not listed.  Blank lines are
-    never repeats; lines under four bytes only repeat exactly.
+    never repeats; lines under ``BAND_SHINGLE`` characters only repeat exactly.
+    Repeated rows count as one document; ``text_hash`` (Spark's ``xxhash64``,
+    NULL as empty) tells different texts under one id apart.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = keyed_texts(docs)
-    occurrences = cut_lineage(texts.mapInArrow(_occurrences, "doc_id long, line int, hash long"))
+    texts = keyed_texts(docs).withColumn("text_hash", F.xxhash64("text"))
+    occurrences = cut_lineage(texts.mapInArrow(_occurrences, "doc_id long, text_hash long, line int, hash long"))
     groups = cut_lineage(
         texts.mapInArrow(_banded(buckets), "bucket int, bands binary, hashes binary, scales binary")
         .repartitionById(buckets, F.col("bucket"))
         .mapInArrow(_candidate_groups(BLOCK_BYTES), "name long, hash long, blocks long, pivot boolean").distinct())
-    wanted = (groups.select("hash").distinct().join(
-        occurrences.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("at")), "hash")
-        .groupBy("at.doc_id").agg(F.collect_list(F.struct("at.line", "hash")).alias("wanted")))
-    contents = texts.join(wanted, "doc_id").mapInArrow(_wanted_lines, "hash long, content binary")
+    place = F.struct("doc_id", "text_hash", "line")
+    wanted = (groups.select("hash").distinct().join(occurrences.groupBy("hash").agg(F.min(place).alias("at")), "hash")
+              .groupBy("at.doc_id", "at.text_hash").agg(F.collect_list(F.struct("at.line", "hash")).alias("wanted")))
+    contents = texts.join(wanted, ["doc_id", "text_hash"]).mapInArrow(_wanted_lines, "hash long, content string")
     components = _similar_lines(groups, contents)
     named = occurrences.join(components, F.col("hash") == F.col("node"), "left").select(
-        "doc_id", "line", F.coalesce("component", "hash").alias("group"))
-    first = named.groupBy("group").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
-    return (named.join(first.where("n > 1"), "group")
-            .where(F.struct("doc_id", "line") != F.col("first")).select("doc_id", "line"))
+        "doc_id", "text_hash", "line", F.coalesce("component", "hash").alias("group"))
+    first = named.groupBy("group").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+    return named.join(first.where("n > 1"), "group").where(place != F.col("first")).select("doc_id", "text_hash", "line")
+
+
+def _with_repeats(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as ``doc``, with its ``repeated`` lines: NULL if it has none."""
+    repeats = repeated_lines(docs).groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line")).alias("repeated"))
+    doc_id, text = F.col("doc").getField("doc_id"), F.col("doc").getField("text")
+    return docs.select(F.struct(*docs.columns).alias("doc")).join(
+        repeats, (doc_id.cast("long") == F.col("doc_id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("text_hash")),
+        "left").select("doc", "repeated")
 
 
 def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the places of its lines that repeat earlier ones."""
-    docs = read_table(spark, data_dir, "documents")
-    repeats = repeated_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("repeated_lines"))
-    none = F.array().cast("array<int>")
-    return docs.select("doc_id").join(repeats, "doc_id", "left").select(
-        "doc_id", F.coalesce("repeated_lines", none).alias("repeated_lines"),
-        F.coalesce(F.size("repeated_lines"), F.lit(0)).alias("n_repeated"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return _with_repeats(docs).select(
+        "doc.doc_id", F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated_lines"),
+        F.coalesce(F.size("repeated"), F.lit(0)).alias("n_repeated"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated lines cut from ``text`` and ``n_chars`` set to what is left.
+    """``docs`` with repeated lines cut from ``text`` and ``n_chars``, if there is one, set to what is left.
 
     Documents of which nothing is left stay, with an empty text.
     """
-    repeats = repeated_lines(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_lines"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i)), "\n")
-    changed = F.col("_lines").isNotNull()
-    return docs.join(repeats, F.col("doc_id").cast("long") == F.col("_id"), "left").withColumn(
-        "text", F.when(changed, kept).otherwise(F.col("text"))).withColumn(
-        "n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    text = F.col("doc").getField("text")
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("repeated", i)), "\n")
+    changed = {"text": kept, "n_chars": F.length(kept).cast("long")}
+    return _with_repeats(docs).select(*[
+        F.when(F.col("repeated").isNotNull(), changed[c]).otherwise(F.col("doc").getField(c)).alias(c)
+        if c in changed else F.col("doc").getField(c).alias(c) for c in docs.columns])
 
 
 ship_with_tasks(__name__)
