@@ -118,6 +118,42 @@ def test_forest_learns_false_alarms(spark):
     assert {r.secret for r in secret_scan.find_secrets(docs, labels.limit(0)).collect()} == {False}
 
 
+def test_credentials_of_any_form_are_found(spark):
+    # Made-up credentials and false alarms.
+    rng = random.Random(3)
+    secrets = ["password = hunter2", "password: CorrectHorseBattery", "DB_PASSWORD='P@ssw0rd!2024'", "api_key=k9Qz7TtW21mmX",
+               "TOKEN = \"0f3a77b1c2d9\""]
+    harmless = ["password = <password>", "token: ${TOKEN}", "secret = get_secret()", "order 202401150001 shipped",
+                "see docs/guide/page-12 for more"]
+    train = [f"token = \"{rng.getrandbits(80):020x}\"" for _ in range(40)] + [
+        f"password = {''.join(rng.choices('abcdefgHIJK123!@', k=rng.randrange(6, 20)))}" for _ in range(60)]
+    train += [f"order {rng.randrange(10**14):014d} shipped" for _ in range(40)] + [
+        f"{k} = {v}" for k in ("password", "secret", "token") for v in ("<password>", "${TOKEN}", "get_secret()", "your-value") for _ in range(8)]
+    texts = secrets + harmless + train + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = secret_scan.find_secrets(docs.union(docs.limit(3))).where("doc_id < 10").collect()
+    assert {r.doc_id: r.secret for r in rows} == {i: i < 5 for i in range(10)} and len(rows) == 10
+    found = {texts[r.doc_id][r.start:r.start + r.length] for r in rows if r.secret}
+    assert found == {"hunter2", "CorrectHorseBattery", "P@ssw0rd!2024", "k9Qz7TtW21mmX", "0f3a77b1c2d9"}
+    assert secret_scan.find_secrets(docs.where("doc_id < 0")).count() == 0
+
+
+def test_full_licences_and_file_headers(spark, tmp_path):
+    full = {p.stem: p.read_text("utf-8") for p in licenses.TEXTS.glob("*.txt")}
+    header = licenses.GNU_HEADER.format("program", "GNU General Public License", "3")
+    rows = [(i, text) for i, text in enumerate(full.values())]
+    rows += [(100, full["Apache-2.0"].split("   APPENDIX")[0].replace("\n", "\r\n")),
+             (101, "BSD 3-Clause License\n\nCopyright (c) 2021, Somebody\nAll rights reserved.\n\n" + full["BSD-3-Clause"]),
+             (102, "/*\n * Copyright 2020 Somebody\n *\n * " + licenses.APACHE_HEADER.replace("\n", "\n * ")
+              + "\n *\n *     http://www.apache.org/licenses/LICENSE-2.0\n */\nint main() {}"),
+             (103, "# " + header.replace("\n", "\n# ") + "\n#\n# more\nimport os"), (104, "import os"), (105, None), (105, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.licenses, r.whole_text) for r in licenses.license_scan(spark, str(tmp_path)).collect()}
+    assert got == {i: ([name], True) for i, name in enumerate(full)} | {
+        100: (["Apache-2.0"], True), 101: (["BSD-3-Clause"], True), 102: (["Apache-2.0"], False), 103: (["GPL-3.0"], False),
+        104: ([], False), 105: ([], False)}
+
+
 def test_token_ids_equal_those_of_the_tokenizer_file():
     tokenizer = Tokenizer.from_file(default_vocabulary().replace(".tiktoken", ".json"))
     encoding = packing.load_encoding(default_vocabulary())
