@@ -157,15 +157,36 @@ def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                           pa.array([r[1] for r in rows], pa.string())], ["hash", "content"])
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values.sort()
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
+def _similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sets have the similarity ``SIMILARITY``."""
+    if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)) - 1e-9:
+        return False
+    every = np.concatenate((a, b))
+    every.sort()
+    both = np.count_nonzero(every[1:] == every[:-1])
+    return both >= SIMILARITY * (len(every) - both) - 1e-9
+
+
 def similar_links(hashes: np.ndarray, lines: list[str]) -> list[tuple[int, int]]:
     """Links that connect exactly the lines reachable over pairs of similarity ``SIMILARITY`` or more.
 
     Similar lines share one of their rarest shingles: of n, all but the
     commonest ``SIMILARITY * n``, and one more.  Only lines that do are
     compared, and a line that has been reached is not compared again, so
-    neither many near copies nor many unrelated lines take all pairs.
+    neither many near copies nor many unrelated lines take all pairs.  Most
+    groups are done once all lines have been held against the first.
     """
-    sets = [np.unique(_shingles(x, SHINGLE)) for x in lines]
+    sets = [_distinct(_shingles(x, SHINGLE)) for x in lines]
+    links = [(int(hashes[0]), int(h)) for h, s in zip(hashes[1:], sets[1:]) if _similar(sets[0], s)]
+    if len(lines) <= 2 or len(links) == len(lines) - 1:
+        return links
     size = np.array([len(s) for s in sets])
     starts = np.cumsum(size) - size
     owner = np.repeat(np.arange(len(lines)), size)
