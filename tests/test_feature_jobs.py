@@ -2,7 +2,10 @@
 
 import pytest
 
+from writerscope.operators import feature_table
+from writerscope.operators.providers import PROVIDER_MEASURES
 from writerscope.plans import feature_jobs as jobs
+from writerscope.sources.catalog import Catalog
 
 CASES = [
     ("call_features", jobs.CALL_FEATURES_SQL, ["territory_name"]),
@@ -50,3 +53,26 @@ def test_territory_performance_index_ranks(spark, data_dir):
         assert 0 < r["territory_performance_percentile"] <= 1
     best = max(rows, key=lambda r: r["territory_performance_index"])
     assert best["territory_performance_rank"] == 1
+
+
+def test_territory_columns_join_after_ranking(spark, monkeypatch):
+    measures = [f"id AS {m}" if m.endswith("flag") else f"CAST(id AS DOUBLE) AS {m}" for m in PROVIDER_MEASURES]
+    providers = spark.range(5).selectExpr(
+        "concat('H', id) AS hcp_id", "'Writer' AS hcp_segment", "element_at(array('A', 'A', 'A', 'B', 'C'), CAST(id + 1 AS INT)) "
+        "AS territory_name", "'East' AS region_name", "'Surgery' AS specialty", *measures)
+    calls = spark.createDataFrame([("A", 10, 1, 1, 1), ("B", 20, 1, 1, 1)], (
+        "territory_name__c string, calls_to_hcps__c bigint, calls_to_targets__c bigint, num_of_hcps_called_on__c bigint, "
+        "num_of_targets_called_on__c bigint"))
+    ranked, rank = [], feature_table.with_percentile_ranks
+
+    def watched(df, *args):
+        ranked.extend(df.columns)
+        return rank(df, *args)
+
+    monkeypatch.setattr(feature_table, "with_percentile_ranks", watched)
+    table, _, fills = feature_table.build_feature_table(Catalog({"hcp_universe": providers, "monthly_calls_territory": calls}, {}))
+    assert ranked and not [c for c in ranked if c.startswith("territory_calls")]
+    # The median over providers, three of whom work in A, fills the territory without calls.
+    assert fills["territory_calls_to_hcps_mean"] == 10.0
+    means = dict(table.select("hcp_id", "territory_calls_to_hcps_mean").collect())
+    assert means == {"H0": 10.0, "H1": 10.0, "H2": 10.0, "H3": 20.0, "H4": 10.0}
