@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from writerscope.operators import ranking
+from writerscope.operators import modeling, ranking
 from writerscope.plans import provider_jobs as jobs
 
 
@@ -111,3 +111,18 @@ def test_exact_medians_do_not_depend_on_the_sketch(spark, monkeypatch):
     assert ranking.exact_medians(df, list(columns)) == want
     monkeypatch.setattr(ranking, "SKETCH_ACCURACY", 20)
     assert ranking.exact_medians(df, list(columns), margin=1e-6) == want
+
+
+def test_weighted_medians_count_rows_by_weight(spark):
+    rows = spark.createDataFrame([(1.0, None, None, 3), (5.0, 2.0, None, 1), (7.0, None, None, 2)],
+                                 "a double, b double, c double, times bigint")
+    assert ranking.weighted_medians(rows, ["a", "b", "c"], "times") == {"a": 3.0, "b": 2.0, "c": None}
+
+
+def test_split_leaves_wide_rows_in_place(spark, capsys):
+    examples = spark.range(50).selectExpr("CAST(id AS STRING) AS hcp_id", "CAST(id % 5 = 0 AS INT) AS label", "id AS measure")
+    split = modeling.stratified_split(examples)
+    assert split.where("is_test").groupBy("label").count().orderBy("label").collect() == [(0, 8), (1, 2)]
+    capsys.readouterr()
+    split.explain()
+    assert "Exchange" not in capsys.readouterr().out
