@@ -103,6 +103,34 @@ def test_mutual_information_finds_a_planted_signal(spark):
     assert out["noise"].mutual_information >= 0
 
 
+def test_quantile_edges_are_exact_for_few_values_and_close_for_many(spark, monkeypatch):
+    import numpy as np
+    from writerscope.operators import selection
+    monkeypatch.setattr(selection, "SUMMARY_VALUES", 500)
+    n, probabilities = 20_000, [i / 10 for i in range(1, 10)]
+    df = spark.range(n).select((F.col("id") % 7).cast("double").alias("few"), F.lit(0.0).alias("one"),
+                               (F.col("id") * 7919 % n).cast("double").alias("many"))
+    few, one, many = selection.quantile_edges(df, probabilities)
+    values = np.sort(np.arange(n) % 7)
+    assert few == sorted({float(values[int(np.ceil(p * n)) - 1]) for p in probabilities})
+    assert one == [0.0]
+    assert np.allclose(many, [p * n for p in probabilities], atol=n / 500)
+
+
+def test_mutual_information_equals_a_count_by_hand(spark):
+    import numpy as np
+    from writerscope.operators import selection
+    # Made-up rows: NULL counts as 0, and each value of the feature falls into its own bin.
+    rows = [(int(i % 5 == 0 or i % 3 == 0), None if i % 3 == 0 else float(i % 3)) for i in range(900)]
+    got = selection.mutual_information(spark.createDataFrame(rows, "label int, x double"), ["x"]).first()
+    joint = np.zeros((2, 3))
+    for y, x in rows:
+        joint[y, int(x or 0)] += 1 / len(rows)
+    apart = joint.sum(axis=1, keepdims=True) * joint.sum(axis=0, keepdims=True)
+    want = (joint[joint > 0] * np.log(joint[joint > 0] / apart[joint > 0])).sum()
+    assert got["rank"] == 1 and got.mutual_information == pytest.approx(want, abs=1e-12)
+
+
 def test_saved_model_scores_the_same_after_reload(spark, data_dir):
     from writerscope.sources import models as store
     split = jobs.split_examples(spark, data_dir)
