@@ -39,7 +39,13 @@ def test_a_forest_finds_the_best_split_and_its_nodes_add_up(spark, scratch, monk
     assert sum(model.featureImportances.toArray()) == pytest.approx(1.0)
 
 
-def test_one_class_is_predicted_for_certain(spark):
+@pytest.mark.parametrize("arrow", ["true", "false"])
+def test_one_class_is_predicted_for_certain(spark, arrow):
+    usual = spark.conf.get("spark.sql.execution.arrow.pyspark.enabled")
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", arrow)
     data = spark.range(50).select("id", F.lit(0).alias("label"), F.col("id").cast("double").alias("x"), F.lit(1.0).alias(modeling.WEIGHT))
-    model = trees.fit_forest(data, ["x"], RandomForestClassifier(numTrees=2, maxDepth=2, seed=1, weightCol=modeling.WEIGHT))
+    try:
+        model = trees.fit_forest(data, ["x"], RandomForestClassifier(numTrees=2, maxDepth=2, seed=1, weightCol=modeling.WEIGHT))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", usual)
     assert list(model.predictProbability(Vectors.dense([3.0]))) == [1.0, 0.0]
